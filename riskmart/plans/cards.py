@@ -331,3 +331,45 @@ def band_matrix_from(spark, data_dir):
 
 def party_channel_mix_from(spark, data_dir):
     return party_channel_mix(*_read(spark, data_dir, "debit_cards", "card_trn_totals"))
+
+
+# ------------------------------------------------------------------ intake and profile
+
+_TRN_COUNT_OK = r"^-?\d+$"
+_TRN_AMT_OK = r"^-?\d+(\.\d+)?$"
+
+
+def card_trn_intake(trn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed valid transaction rows, invalid rows unchanged).
+
+    Valid: TRN_COUNT is an integer and TRN_AMT, with ',' as '.', a plain decimal number.
+    """
+    amt = comma_decimal_text(F.col("TRN_AMT"))
+    ok = F.coalesce(F.col("TRN_COUNT").rlike(_TRN_COUNT_OK) & amt.rlike(_TRN_AMT_OK), F.lit(False))
+    checked = trn.withColumn("_ok", ok)
+    valid = checked.where("_ok").select(
+        "CARD_NUM", "TRN_TP", F.col("TRN_COUNT").try_cast("bigint").alias("TRN_COUNT"),
+        F.bround(amt.try_cast("decimal(38,10)"), 2).cast("decimal(18,2)").alias("TRN_AMT"),
+    )
+    quarantine = checked.where(~F.col("_ok")).drop("_ok")
+    return valid, quarantine
+
+
+def debit_profile_core(debit: DataFrame, trn: DataFrame, balances: DataFrame) -> DataFrame:
+    """One row per debit extract row: card attributes, the primary account's current balance
+    and the card's transaction profile.  Both enrichments are many-to-one joins on
+    pre-aggregated sides, so the row count is that of the extract."""
+    bal = current_balance_per_account(balances).select(F.col("SRC_ID").alias("PRIMARY_ACCOUNT"), "CURR_ACC_ID", "CA_BAL")
+    return (
+        debit.join(bal, "PRIMARY_ACCOUNT", "left")
+        .join(card_transactions(trn), "CARD_NUM", "left")
+        .select(*DEBIT_COLUMNS, "CURR_ACC_ID", "CA_BAL", *profile_columns())
+    )
+
+
+def card_trn_intake_from(spark, data_dir):
+    return card_trn_intake(*_read(spark, data_dir, "card_trn_totals"))[0]
+
+
+def debit_profile_core_from(spark, data_dir):
+    return debit_profile_core(*_read(spark, data_dir, "debit_cards", "card_trn_totals", "account_balances"))
