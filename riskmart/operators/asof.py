@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.session import checkpoint_root
+
 
 def asof_latest(
     probes: DataFrame,
@@ -47,7 +49,13 @@ def asof_latest(
         F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"),
     )
     stacked = r.unionByName(p)
-    ranged = stacked.repartitionByRange(n, "_k", "_t", "_kind", "_tb").withColumn("_range", F.spark_partition_id())
+    # Materialized once: the scan and the carry-in summary must see the same ranges.
+    checkpoint_root(probes.sparkSession)
+    ranged = (
+        stacked.repartitionByRange(n, "_k", "_t", "_kind", "_tb")
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     order = ["_k", "_t", "_kind", "_tb"]
     # Latest reference so far inside the range, as a struct that orders by (key, time, tiebreak).
     ref_key = F.when(F.col("_kind") == 0, F.struct("_k", "_t", "_tb", "_ref"))

@@ -8,6 +8,10 @@ Plan: a value histogram (one partial aggregate), range-partitioned by value; per
 (one row per range) give each range's offset; a running sum inside each range gives the rows
 below within it.  Only the per-range totals -- as many rows as shuffle partitions -- are
 broadcast.  The per-value ranks are joined back to the rows on the value.
+
+The range-partitioned histogram feeds two branches (offsets and running sums), so it is
+checkpointed once to the shared checkpoint folder: both branches then see the same range of
+every value, whatever order an upstream shuffle delivered rows in.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.session import checkpoint_root
+
 
 def _half_even_ratio(num: Column, den: Column, digits: int) -> Column:
     """round_half_even(num / den, digits) for non-negative integers num, den > 0."""
@@ -29,7 +35,8 @@ def value_ranks(df: DataFrame, value: str, digits: int = 1, partitions: int | No
     """One row per distinct non-null ``value``: (value, pct_rank)."""
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = hist.repartitionByRange(n, value).withColumn("_range", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = hist.repartitionByRange(n, value).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     totals = ranged.groupBy("_range").agg(F.sum("_ties").alias("_range_rows"))
     offsets = totals.select(
         "_range",
