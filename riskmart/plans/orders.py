@@ -284,7 +284,7 @@ def fraud_grade_performance(orders: DataFrame, bonuses: DataFrame, as_of: str =
     customer's k orders and m score rows cost k + m rows, not k * m.
     """
     o = external_orders(orders).select("customer_id", (dpd_column(as_of) >= 30).alias("late"))
-    per_customer = o.groupBy("customer_id").agg(
+    per_customer = o.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("late")).alias("n_late")
     )
     grades = bonuses.where(F.col("customer_id").isNotNull()).select(
@@ -361,7 +361,7 @@ def migrated_customers(changes: DataFrame) -> DataFrame:
 def customer_exposure(orders: DataFrame, changes: DataFrame) -> DataFrame:
     o = distinct_orders(orders).where(F.col("customer_id").isNotNull())
     debt = read_number(F.col("debt"), "decimal(18,2)")
-    per_customer = o.groupBy("customer_id").agg(
+    per_customer = o.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.when(~F.col("payment_state").eqNullSafe(PAID), debt)).cast("decimal(20,2)").alias("open_debt"),
     )
