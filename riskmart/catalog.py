@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from riskmart.plans import audits, cards, orders, validation
+from riskmart.streaming import jobs
 
 QUERIES = {
     "card_union": cards.card_union_from,
@@ -54,4 +55,8 @@ QUERIES = {
     "debit_extract_audit": audits.debit_extract_audit_from,
     "approx_card_cardinality": audits.approx_card_cardinality_from,
     "approx_trn_amount_quantiles": audits.approx_trn_amount_quantiles_from,
+    "validator_run_stream_counts": jobs.validator_run_stream_counts_from,
+    "order_intake_stream": jobs.order_intake_stream_from,
+    "telco_score_upsert_stream": jobs.telco_score_upsert_stream_from,
+    "points_state_upsert_stream": jobs.points_state_upsert_stream_from,
 }
