@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from riskmart.plans import audits, cards, orders, validation
+from riskmart.plans import audits, cards, clusters, models, orders, validation
 from riskmart.streaming import jobs
 
 QUERIES = {
@@ -59,4 +59,7 @@ QUERIES = {
     "order_intake_stream": jobs.order_intake_stream_from,
     "telco_score_upsert_stream": jobs.telco_score_upsert_stream_from,
     "points_state_upsert_stream": jobs.points_state_upsert_stream_from,
+    "shared_contact_clusters": clusters.shared_contact_clusters_from,
+    "default_risk_model": models.default_risk_model_from,
+    "card_activity_segments": models.card_activity_segments_from,
 }
