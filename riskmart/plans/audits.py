@@ -146,10 +146,15 @@ def debit_extract_audit(debit: DataFrame, trn: DataFrame, balances: DataFrame) -
     return _union(metrics).agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).cast("bigint").alias(n) for n in names])
 
 
-def approx_card_cardinality(debit: DataFrame, credit: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates; rsd 0.005 keeps a 2% error bound at four standard deviations."""
+def approx_card_cardinality(debit: DataFrame, credit: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimates (DataSketches).  With 2^16 buckets the relative standard
+    error is about 0.4%, so the 2% bound holds at five standard deviations.  Each task keeps
+    one compact binary sketch per column; sketches merge in the final aggregate."""
     rows = debit.select("CARD_NUM", "UNI_PT_KEY", "CIF").unionByName(credit.select("CARD_NUM", "UNI_PT_KEY", "CIF"))
-    return rows.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(a) for c, a in (("CARD_NUM", "cards"), ("UNI_PT_KEY", "parties"), ("CIF", "cifs"))])
+    return rows.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double").alias(a)
+        for c, a in (("CARD_NUM", "cards"), ("UNI_PT_KEY", "parties"), ("CIF", "cifs"))
+    ])
 
 
 def approx_trn_amount_quantiles(trn: DataFrame, accuracy: int = 10000) -> DataFrame:
