@@ -24,8 +24,14 @@ def _fields(line: str, sep: str) -> list[str]:
     return next(csv.reader([line], delimiter=sep, quotechar='"'))
 
 
-def read_extract_csv(spark: SparkSession, path: str, *, sep: str = ";", columns: Sequence[str] | None = None) -> DataFrame:
-    """All columns as text; ``columns`` selects a subset by header name after parsing."""
+def read_extract_csv(spark: SparkSession, path: str, *, sep: str = ";", columns: Sequence[str] | None = None,
+                     empty_as_null: bool = True) -> DataFrame:
+    """All columns as text; ``columns`` selects a subset by header name after parsing.
+
+    By default an empty field is missing whether quoted or not, as extract consumers expect;
+    with ``empty_as_null=False`` a quoted empty field ``""`` stays empty text, which makes a
+    file written by ``sinks.write_delimited`` read back exactly.
+    """
     lines = spark.read.text(path).select(F.regexp_replace("value", r"\r$", "").alias("line"))
     first = lines.limit(1).collect()
     if not first:
@@ -36,6 +42,9 @@ def read_extract_csv(spark: SparkSession, path: str, *, sep: str = ";", columns:
     n_seps = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(sep), F.lit("")))
     body = lines.where((F.col("line") != header_line) & (F.length("line") > 0) & (n_seps <= len(header) - 1))
     ddl = ", ".join(f"`{h}` STRING" for h in header)
-    parsed = body.select(F.from_csv("line", ddl, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("r"))
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    if not empty_as_null:
+        options["nullValue"] = "\u0000"  # a token no extract contains: only absent fields are NULL
+    parsed = body.select(F.from_csv("line", ddl, options).alias("r"))
     out = parsed.select(*[F.col("r")[h].alias(h) for h in header])
     return out.select(*columns) if columns is not None else out

@@ -20,16 +20,15 @@ def replace_catalog_table(df: DataFrame, name: str) -> None:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";") -> None:
-    """Replace the delimited text output at ``path``: a header line, no index column, empty
-    text for NULL, and no whitespace trimming.  The output is a folder of part files written
-    in parallel, one per partition."""
+    """Replace the delimited text output at ``path``: a header line, no index column, nothing
+    between separators for NULL, ``""`` for empty text, and no whitespace trimming.  The
+    output is a folder of part files written in parallel, one per partition."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
