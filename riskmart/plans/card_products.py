@@ -29,6 +29,7 @@ from riskmart.functions.rules import (
 )
 from riskmart.operators.choose import first_in_file_order
 from riskmart.operators.ranking import percentile_rank
+from riskmart.session import checkpoint_root
 from riskmart.plans.cards import (
     DEBIT_COLUMNS,
     card_transactions,
@@ -169,6 +170,10 @@ def card_portfolio(debit_profile_rows: DataFrame, credit_profile: DataFrame) ->
     rows = debit_profile_rows.unionByName(credit, allowMissingColumns=True)
     rows = rows.select(*DEBIT_PROFILE_COLUMNS, *CREDIT_ONLY)
     rows = clean_portfolio_rows(rows).withColumn("_amt", read_comma_number("TOTAL_TRN_AMT").cast("decimal(38,0)"))
+    # The stacked rows feed five statistics; materialize them once in the checkpoint folder
+    # instead of recomputing both profiles for every branch.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     inactive_hit = (F.col("TOTAL_TRN_COUNT") == 0) & (F.col("CARD_CLASS_CODE") == DEBIT_CLASS) & (F.col("CA_BAL") < INACTIVE_BALANCE_LIMIT)
     inactive = rows.where(F.col("CARD_NUM").isNotNull()).groupBy("CARD_NUM").agg(
         F.max(F.when(inactive_hit, 1).otherwise(0)).cast("string").alias("EXCLUDE_INACTIVE")

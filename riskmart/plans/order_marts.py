@@ -128,15 +128,26 @@ def order_state_labels(orders: DataFrame, order_states: DataFrame | None, state_
 # ------------------------------------------------------------------ the order mart
 
 def stage_outcomes(runs: DataFrame, run_states: DataFrame | None) -> DataFrame:
-    """validation_stages with each outcome decoded to its description (the code as text
-    when no codebook is given)."""
-    st = V.validation_stages(runs)
+    """Per order, the decoded outcome of each of the five stages, one row per combination.
+
+    States are decoded once, before the per-order sets are built (the code as text when no
+    codebook is given; an unknown code decodes to NULL).
+    """
+    r = V.counted_runs(runs).where(F.col("validator_set_slug").isin(STAGES))
     if run_states is None:
-        return st.select("order_id", *[F.col(c).cast("string").alias(c) for c in V.STAGE_COLUMNS])
-    book = run_states.select(F.col("state").cast("bigint").alias("_code"), F.col("state_desc_EN").alias("_desc"))
+        r = r.withColumn("_outcome", F.col("state").cast("string"))
+    else:
+        book = run_states.select(F.col("state").cast("bigint").alias("state"), F.col("state_desc_EN").alias("_outcome"))
+        r = r.join(book, "state", "left")
+    sets = r.groupBy("order_key").agg(*[
+        F.collect_set(F.when(F.col("validator_set_slug") == s, F.struct(F.col("_outcome").alias("v")))).alias(c)
+        for s, c in zip(STAGES, V.STAGE_COLUMNS)
+    ])
+    out = sets
     for c in V.STAGE_COLUMNS:
-        st = st.join(book.withColumnRenamed("_code", c), c, "left").drop(c).withColumnRenamed("_desc", c)
-    return st.select("order_id", *V.STAGE_COLUMNS)
+        values = F.when(F.size(c) == 0, F.array(F.struct(F.lit(None).cast("string").alias("v")))).otherwise(F.col(c))
+        out = out.withColumn(c, F.explode(values)).withColumn(c, F.col(c)["v"])
+    return out.select(F.col("order_key").alias("order_id"), *V.STAGE_COLUMNS)
 
 
 ORDER_MART_COLUMNS = [
@@ -155,17 +166,65 @@ ORDER_MART_COLUMNS = [
 ]
 
 
+def _customer_side(customers: DataFrame | None) -> DataFrame | None:
+    if customers is None:
+        return None
+    return customers.select(
+        F.col("user_ptr_id").alias("cust_ID"), "birth_date", F.col("personal_id").alias("cust_RC"), "id_card_no",
+        "id_card_expiry_date", "is_blocked", "is_emergency", "is_required_id_card",
+    )
+
+
+def _address_side(addresses: DataFrame | None) -> DataFrame | None:
+    if addresses is None:
+        return None
+
+    def role(kind: int, prefix: str) -> DataFrame:
+        return addresses.where(F.col("type").cast("int") == kind).select(
+            F.col("order_id").alias("order_ID"), F.col("zip_code").alias(f"{prefix}_zip_code"),
+            F.col("normalized_city").alias(f"{prefix}_city"),
+            F.replace(F.col("normalized_full_street"), F.lit(";"), F.lit("")).alias(f"{prefix}_street"),
+        ).distinct()
+
+    return role(BILLING, "ba").join(role(DELIVERY, "da"), "order_ID", "full")
+
+
+def _fingerprint_side(fingerprints: DataFrame | None, fingerprint_data: DataFrame | None) -> DataFrame | None:
+    if fingerprints is None:
+        return None
+    fp = fingerprints.select(F.col("id").cast("decimal(38,0)").alias("_fp"), F.col("value").alias("footprint"), "source_data_id")
+    if fingerprint_data is None:
+        return fp.drop("source_data_id")
+    data = fingerprint_data.select(
+        F.col("id").alias("source_data_id"), "local_ips", F.replace(F.col("user_agent"), F.lit(";"), F.lit("|")).alias("user_agent"),
+        "cookie", "resolution", "social_leaks",
+    )
+    return fp.join(data, "source_data_id", "left").drop("source_data_id")
+
+
+def _join_or_null(df: DataFrame, side: DataFrame | None, on, columns, how: str = "left") -> DataFrame:
+    if side is None:
+        return df.select("*", *_nulls([c for c in columns if c not in df.columns]))
+    return df.join(side, on, how)
+
+
 def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     """The wide pay-later order table, one row per order and combination of fanned-out facts,
-    for orders of every shop except the internal one (orders without a shop are left out)."""
+    for orders of every shop except the internal one (orders without a shop are left out).
+
+    The order table is deduplicated once.  Joins are grouped by key -- customer, customer and
+    day, fingerprint, order -- so the wide rows are re-partitioned once per key, and the sides
+    that can fan out (scores, phone scores, address scores, stage outcomes) join last.
+    Codebooks and shops are small dimension tables that the planner broadcasts by size.
+    """
     o = O.distinct_orders(t.orders).where(F.col("eshop_id") != O.INTERNAL_SHOP)
     base = o.select(
         F.col("id").alias("order_ID"), F.col("customer_id").alias("cust_ID"), "type", customer_type(F.col("type")).alias("cust_type"),
         "created_at", *O.calendar_columns(F.col("created_at")), "name", "first_name", "last_name", "before_degree", "after_degree",
-        "email", "phone", "ip_address", "eshop_id", "total_price", "due_date", "debt", F.col("real_customer_debt").alias("customer_debt"),
-        "payment_date", "payment_state", "customer_payment_state", "fingerprint_id",
+        F.col("tin").alias("cust_IC"), "email", "phone", "ip_address", "eshop_id", "state", "state_reason", "debt_state",
+        "total_price", "due_date", "debt", F.col("real_customer_debt").alias("customer_debt"), "payment_date", "payment_state",
+        "customer_payment_state", read_number(F.col("fingerprint_id"), "decimal(38,0)").alias("_fp"),
     )
-    # Per-customer sides.
     shops = t.shops.select(F.col("id").alias("eshop_id"), F.col("name").alias("eshop_name"))
     migrated = O.migrated_customers(t.changes).withColumnRenamed("customer_id", "cust_ID")
     history = O.shop_history(t.histories).withColumnRenamed("customer_id", "cust_ID")
@@ -175,8 +234,7 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
         .withColumnRenamed("customer_id", "cust_ID")
         .distinct()
     )
-    identity = order_customer_identity(t.orders, t.customers)
-    # Per-order sides.
+    daily_points = O.daily_points(t.changes).withColumnRenamed("customer_id", "cust_ID").withColumnRenamed("price_limit", "limit")
     items = O.main_item(t.goods).select(
         F.col("order_id").alias("order_ID"), "main_items_count", "main_item_name",
         *O.category_level_columns(F.col("main_item_category_tree"), prefix="main_item_cat_"), "main_item_price",
@@ -184,30 +242,36 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     telco = V.telco_score(t.runs, t.results).withColumnRenamed("order_id", "order_ID").distinct()
     geo = V.geo_score(t.runs, t.results).withColumnRenamed("order_id", "order_ID")
     stages = stage_outcomes(t.runs, t.run_states).withColumnRenamed("order_id", "order_ID")
-    points = O.points_on_order_day(t.orders, t.changes).drop("cust_ID")
-    addresses = order_address_split(t.orders, t.addresses)
-    fingerprint = device_fingerprint(t.orders, t.fingerprints, t.fingerprint_data)
-    labels = order_state_labels(t.orders, t.order_states, t.state_reasons, t.debt_states)
+
+    mart = base.join(shops, "eshop_id", "left")
+    # Customer-keyed sides.
+    mart = mart.join(migrated, "cust_ID", "left").join(history, "cust_ID", "left")
+    mart = _join_or_null(mart, _customer_side(t.customers), "cust_ID", IDENTITY_COLUMNS)
+    mart = mart.join(scores, "cust_ID", "left")
+    # Customer and day: the points change of the order's calendar day.
+    mart = mart.withColumn("_day", F.col("created_date")).join(
+        daily_points.withColumnRenamed("day", "_day"), ["cust_ID", "_day"], "left"
+    ).drop("_day")
+    # Device fingerprint.
+    mart = _join_or_null(mart, _fingerprint_side(t.fingerprints, t.fingerprint_data), "_fp", FINGERPRINT_COLUMNS).drop("_fp")
+    # Codebooks.
+    if t.order_states is not None:
+        mart = mart.join(t.order_states.select("state", F.col("Finished").alias("finished"), F.col("state_desc_EN").alias("state_desc")), "state", "left")
+    if t.state_reasons is not None:
+        mart = mart.join(t.state_reasons.select("state_reason", F.col("state_reason_desc_EN").alias("state_reason_desc")), "state_reason", "left")
+    if t.debt_states is not None:
+        mart = mart.join(t.debt_states.select("debt_state", "debt_state_CZ"), "debt_state", "left")
+    mart = mart.select("*", *_nulls([c for c in ("finished", "state_desc", "state_reason_desc", "debt_state_CZ") if c not in mart.columns]))
+    # Order-keyed sides, the fanning-out ones last.
+    mart = mart.join(items, "order_ID", "left")
+    mart = _join_or_null(mart, _address_side(t.addresses), "order_ID", ADDRESS_COLUMNS)
+    mart = mart.join(telco, "order_ID", "left").join(geo, "order_ID", "left").join(stages, "order_ID", "left")
     due, paid = read_date(F.col("due_date")), read_date(F.col("payment_date"))
-    dpd = days_past_due(due, paid, F.col("payment_state"), as_of).cast("int")
-    mart = (
-        base.join(shops, "eshop_id", "left")
-        .join(migrated, "cust_ID", "left")
-        .join(history, "cust_ID", "left")
-        .join(scores, "cust_ID", "left")
-        .join(identity, "order_ID", "left")
-        .join(items, "order_ID", "left")
-        .join(points, "order_ID", "left")
-        .join(addresses, "order_ID", "left")
-        .join(fingerprint, "order_ID", "left")
-        .join(labels, "order_ID", "left")
-        .join(telco, "order_ID", "left")
-        .join(geo, "order_ID", "left")
-        .join(stages, "order_ID", "left")
-        .withColumn("rep_date", F.lit(_dt.date.fromisoformat(as_of)))
-        .withColumn("DPD", dpd)
+    mart = mart.withColumn("rep_date", F.lit(_dt.date.fromisoformat(as_of))).withColumn(
+        "DPD", days_past_due(due, paid, F.col("payment_state"), as_of).cast("int")
     )
-    return mart.select(*[c for c in ORDER_MART_COLUMNS if c not in {f"DPD{t}" for t in (1, 4, 10, 20, 30, 60, 90)}], *dpd_flags(F.col("DPD")))
+    flags = {f"DPD{x}" for x in (1, 4, 10, 20, 30, 60, 90)}
+    return mart.select(*[c for c in ORDER_MART_COLUMNS if c not in flags], *dpd_flags(F.col("DPD")))
 
 
 # ------------------------------------------------------------------ the validator mart

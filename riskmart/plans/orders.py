@@ -310,14 +310,19 @@ def fraud_grade_performance(orders: DataFrame, bonuses: DataFrame, as_of: str =
 
 # ------------------------------------------------------------------ points
 
-def points_on_order_day(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The customer's highest-id points change dated the order's calendar day (it may be
-    later that day than the order)."""
-    daily = last_by(
+def daily_points(changes: DataFrame) -> DataFrame:
+    """Per customer and calendar day, the points state of the highest-id change that day."""
+    return last_by(
         changes.select("customer_id", "id", "points", "price_limit", "available_limit",
                        F.to_date(read_timestamp(F.col("created_at"))).alias("day")).where(F.col("day").isNotNull()),
         ["customer_id", "day"], [F.col("id")], ["points", "price_limit", "available_limit"],
     )
+
+
+def points_on_order_day(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The customer's highest-id points change dated the order's calendar day (it may be
+    later that day than the order)."""
+    daily = daily_points(changes)
     o = distinct_orders(orders).select("id", "customer_id", F.to_date(created()).alias("day"))
     return o.join(daily, ["customer_id", "day"], "left").select(
         F.col("id").alias("order_ID"), F.col("customer_id").alias("cust_ID"), "points",
