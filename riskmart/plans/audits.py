@@ -34,26 +34,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def table_duplicates(name: str, df: DataFrame) -> DataFrame:
-    """rows, distinct rows (all columns, NULL equal to NULL) and repeated first-column values."""
+    """rows, distinct rows (all columns, NULL equal to NULL) and repeated first-column values.
+
+    One chain per table: rows grouped by all columns, those groups by the first column, then a
+    single total.  Both groupings aggregate partially before their shuffle, so a first-column
+    value held by a large share of the rows is summed per task, not gathered in one.
+    """
     first = df.columns[0]
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = groups.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    keys = (
-        groups.where(F.col(first).isNotNull()).groupBy(first).agg(F.sum("_n").alias("_k"))
-        .agg(F.count_if(F.col("_k") > 1).alias("repeated_keys"))
+    per_key = groups.groupBy(first).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    return per_key.agg(
+        F.lit(name).alias("table_name"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.count_if(F.col(first).isNotNull() & (F.col("_rows") > 1)).alias("repeated_keys"),
     )
-    tagged_sizes = sizes.select(F.lit(name).alias("table_name"), "rows", "distinct_rows", F.lit(None).cast("bigint").alias("repeated_keys"))
-    tagged_keys = keys.select(F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("distinct_rows"), "repeated_keys")
-    return tagged_sizes.unionByName(tagged_keys)
 
 
 def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    stacked = _union([table_duplicates(n, df) for n, df in tables.items()])
-    return stacked.groupBy("table_name").agg(
-        F.coalesce(F.max("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.max("distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.coalesce(F.max("repeated_keys"), F.lit(0)).cast("bigint").alias("repeated_keys"),
-    )
+    return _union([table_duplicates(n, df) for n, df in tables.items()])
 
 
 def _present(c: Column) -> Column:
@@ -106,7 +105,7 @@ READINGS = {
     "timestamp": read_timestamp,
     "date": read_date,
     "decimal": read_number,
-    "json": lambda c: F.when(J.is_json_container(c), F.lit(1)),
+    "json": lambda c: F.when(J.is_json_container(c) & ~c.rlike(r"^\s|\s$"), F.lit(1)),
     "comma_number": read_comma_number,
     "integer": read_integer,
 }

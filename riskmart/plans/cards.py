@@ -33,6 +33,7 @@ from riskmart.functions.rules import (
 )
 from riskmart.operators.choose import first_in_file_order
 from riskmart.operators.ranking import percentile_rank
+from riskmart.session import checkpoint_root
 from riskmart.sources.tables import read_table
 
 DEBIT_COLUMNS = [
@@ -187,6 +188,10 @@ def inactive_cards(debit: DataFrame, credit: DataFrame, trn: DataFrame, balances
 
 def trn_percentile_ranks(debit: DataFrame, credit: DataFrame, trn: DataFrame, balances: DataFrame | None = None) -> DataFrame:
     cards = all_card_measures(debit, credit, trn, balances).select("CARD_NUM", "n", "a")
+    # One row per card feeds four branches (two histograms, two join-backs): materialize it
+    # once in the checkpoint folder rather than re-aggregating the transactions four times.
+    checkpoint_root(cards.sparkSession)
+    cards = cards.checkpoint(eager=True)
     ranked = percentile_rank(cards, "n", "TRN_PERCENTILE_RANK")
     ranked = percentile_rank(ranked, "a", "TRN_AMT_PERCENTILE_RANK")
     return ranked.select("CARD_NUM", "TRN_PERCENTILE_RANK", "TRN_AMT_PERCENTILE_RANK")
