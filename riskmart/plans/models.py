@@ -84,7 +84,7 @@ def default_risk_model(orders: DataFrame, bonuses: DataFrame, histories: DataFra
                        train_before: str = TRAIN_BEFORE, seed: int = 7) -> DataFrame:
     """Train on orders created before ``train_before``; score the later ones."""
     data = labelled(order_features(orders, bonuses, histories), as_of)
-    split = F.lit(_dt.datetime.fromisoformat(train_before)).cast("timestamp_ntz")
+    split = F.lit(f"{train_before} 00:00:00").cast("timestamp_ntz")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(data.where(F.col("created") < split))
     holdout = assembler.transform(data.where(F.col("created") >= split))
@@ -97,7 +97,7 @@ def default_risk_labels(orders: DataFrame, bonuses: DataFrame, histories: DataFr
                         train_before: str = TRAIN_BEFORE) -> DataFrame:
     """(order_ID, label) of the scored orders, for measuring the model."""
     data = labelled(order_features(orders, bonuses, histories), as_of)
-    split = F.lit(_dt.datetime.fromisoformat(train_before)).cast("timestamp_ntz")
+    split = F.lit(f"{train_before} 00:00:00").cast("timestamp_ntz")
     return data.where(F.col("created") >= split).select(F.col("id").alias("order_ID"), "label")
 
 
