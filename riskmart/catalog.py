@@ -22,6 +22,7 @@ QUERIES = {
     "wave_segment_summary": cards.wave_segment_summary_from,
     "card_trn_intake": cards.card_trn_intake_from,
     "debit_profile_core": cards.debit_profile_core_from,
+    "party_portfolio_summary": cards.party_portfolio_summary_from,
     "order_intake": orders.order_intake_from,
     "order_shop_profile": orders.order_shop_profile_from,
     "order_calendar": orders.order_calendar_from,
@@ -41,6 +42,8 @@ QUERIES = {
     "customer_exposure": orders.customer_exposure_from,
     "goods_category_sales": orders.goods_category_sales_from,
     "approx_order_price_quantiles": orders.approx_order_price_quantiles_from,
+    "vintage_delinquency": orders.vintage_delinquency_from,
+    "customer_risk_profile": orders.customer_risk_profile_from,
     "telco_score": validation.telco_score_from,
     "geo_score": validation.geo_score_from,
     "validation_stages": validation.validation_stages_from,

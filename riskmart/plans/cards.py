@@ -378,3 +378,45 @@ def card_trn_intake_from(spark, data_dir):
 
 def debit_profile_core_from(spark, data_dir):
     return debit_profile_core(*_read(spark, data_dir, "debit_cards", "card_trn_totals", "account_balances"))
+
+
+def party_portfolio_summary(debit: DataFrame, credit: DataFrame, trn: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per party: debit and credit cards held, debit-card transactions, the current balance
+    over its distinct primary accounts, and its inactive debit cards (no transactions and a
+    balance below the limit)."""
+    measures = debit_card_measures(debit, trn, balances)
+    d_party = debit.where(F.col("UNI_PT_KEY").isNotNull() & F.col("CARD_NUM").isNotNull()).select("UNI_PT_KEY", "CARD_NUM").distinct()
+    per_card = d_party.join(measures.select("CARD_NUM", "CARD_CLASS_CODE", "n", "b"), "CARD_NUM", "left")
+    inactive = (F.col("CARD_CLASS_CODE") == DEBIT_CLASS) & (F.col("n") == 0) & (F.col("b") < INACTIVE_BALANCE_LIMIT)
+    debit_side = per_card.groupBy("UNI_PT_KEY").agg(
+        F.count(F.lit(1)).alias("debit_cards"),
+        F.sum("n").cast("bigint").alias("debit_transactions"),
+        F.count_if(inactive).alias("inactive_debit_cards"),
+    )
+    bal = current_balance_per_account(balances).select(
+        F.col("SRC_ID").alias("PRIMARY_ACCOUNT"), F.coalesce(truncate(read_comma_number("CA_BAL")), F.lit(0)).alias("b")
+    )
+    accounts = debit.where(F.col("UNI_PT_KEY").isNotNull() & F.col("PRIMARY_ACCOUNT").isNotNull()).select("UNI_PT_KEY", "PRIMARY_ACCOUNT").distinct()
+    balance_side = accounts.join(bal, "PRIMARY_ACCOUNT", "left").groupBy("UNI_PT_KEY").agg(
+        F.coalesce(F.sum("b"), F.lit(0)).cast("decimal(38,0)").alias("current_balance")
+    )
+    credit_side = (
+        credit.where(F.col("UNI_PT_KEY").isNotNull() & F.col("CARD_NUM").isNotNull())
+        .groupBy("UNI_PT_KEY").agg(F.count_distinct("CARD_NUM").alias("credit_cards"))
+    )
+    parties = debit.select("UNI_PT_KEY").unionByName(credit.select("UNI_PT_KEY")).where(F.col("UNI_PT_KEY").isNotNull()).distinct()
+    return (
+        parties.join(debit_side, "UNI_PT_KEY", "left").join(credit_side, "UNI_PT_KEY", "left").join(balance_side, "UNI_PT_KEY", "left")
+        .select(
+            "UNI_PT_KEY",
+            F.coalesce("debit_cards", F.lit(0)).alias("debit_cards"),
+            F.coalesce("credit_cards", F.lit(0)).alias("credit_cards"),
+            F.coalesce("debit_transactions", F.lit(0)).cast("bigint").alias("debit_transactions"),
+            F.coalesce("current_balance", F.lit(0).cast("decimal(38,0)")).alias("current_balance"),
+            F.coalesce("inactive_debit_cards", F.lit(0)).alias("inactive_debit_cards"),
+        )
+    )
+
+
+def party_portfolio_summary_from(spark, data_dir):
+    return party_portfolio_summary(*_read(spark, data_dir, "debit_cards", "credit_cards", "card_trn_totals", "account_balances"))

@@ -483,3 +483,56 @@ def goods_category_sales_from(spark, d):
 
 def approx_order_price_quantiles_from(spark, d):
     return approx_order_price_quantiles(_r(spark, d, "eshop_orders"))
+
+
+# ------------------------------------------------------------------ portfolio views
+
+def vintage_delinquency(orders: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
+    """Per origination month (vintage) of orders outside the internal shop: orders and the
+    share at least 1, 30 and 90 days past due at the run date (orders with unknown days past
+    due count in the denominator only)."""
+    o = external_orders(orders).select(month_of(created()).alias("vintage"), dpd_column(as_of).alias("dpd"))
+    agg = o.where(F.col("vintage").isNotNull()).groupBy("vintage").agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.count_if(F.col("dpd") >= t).alias(f"dpd{t}_orders") for t in (1, 30, 90)],
+    )
+    return agg.select(
+        "vintage", "orders", "dpd1_orders", "dpd30_orders", "dpd90_orders",
+        *[(F.col(f"dpd{t}_orders") / F.col("orders")).alias(f"dpd{t}_share") for t in (1, 30, 90)],
+    )
+
+
+GRADE_ORDER = ["A", "B", "C", "D"]
+
+
+def customer_risk_profile(orders: DataFrame, bonuses: DataFrame, changes: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
+    """One row per customer with orders: order count, unpaid debt, worst and 30+ days past
+    due, the worst fraud grade among the customer's score records and the migration mark."""
+    o = distinct_orders(orders).where(F.col("customer_id").isNotNull())
+    debt = read_number(F.col("debt"), "decimal(18,2)")
+    dpd = dpd_column(as_of)
+    per_customer = o.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.when(~F.col("payment_state").eqNullSafe(PAID), debt)).cast("decimal(20,2)").alias("open_debt"),
+        F.max(dpd).alias("max_dpd"),
+        F.count_if(dpd >= 30).alias("dpd30_orders"),
+    )
+    # Grades A < B < C < D order alphabetically, so the worst grade is the maximum.
+    grades = bonuses.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max(fraud_grade(F.col("fraud_score"))).alias("worst_fraud_grade")
+    )
+    migrated = migrated_customers(changes)
+    return (
+        per_customer.join(grades, "customer_id", "left")
+        .join(migrated, "customer_id", "left")
+        .select("customer_id", "orders", "open_debt", F.col("max_dpd").cast("int").alias("max_dpd"), "dpd30_orders",
+                "worst_fraud_grade", F.coalesce(F.col("migrated_from_HC"), F.lit("0")).alias("migrated_from_HC"))
+    )
+
+
+def vintage_delinquency_from(spark, d):
+    return vintage_delinquency(_r(spark, d, "eshop_orders"))
+
+
+def customer_risk_profile_from(spark, d):
+    return customer_risk_profile(_r(spark, d, "eshop_orders"), _r(spark, d, "credit_bonuses"), _r(spark, d, "points_changes"))

@@ -129,3 +129,28 @@ def test_debit_profile_core(spark, case):
         expected[tuple(r.values()) + (acc, bal) + tuple(profile)] += 1
     got = Counter(tuple(r) for r in QUERIES["debit_profile_core"](spark, d).collect())
     assert got == expected
+
+
+def test_party_portfolio_summary(spark, case):
+    d, b = case
+    cards, credit, accounts = defaultdict(set), defaultdict(set), defaultdict(set)
+    classes = {}
+    for r in b.debit:
+        if r["UNI_PT_KEY"] is not None and r["CARD_NUM"] is not None:
+            cards[r["UNI_PT_KEY"]].add(r["CARD_NUM"])
+            classes.setdefault(r["CARD_NUM"], (r["CARD_CLASS_CODE"], r["PRIMARY_ACCOUNT"]))
+        if r["UNI_PT_KEY"] is not None and r["PRIMARY_ACCOUNT"] is not None:
+            accounts[r["UNI_PT_KEY"]].add(r["PRIMARY_ACCOUNT"])
+    for r in b.credit:
+        if r["UNI_PT_KEY"] is not None and r["CARD_NUM"] is not None:
+            credit[r["UNI_PT_KEY"]].add(r["CARD_NUM"])
+    parties = {r["UNI_PT_KEY"] for r in b.debit + b.credit if r["UNI_PT_KEY"] is not None}
+    expected = {}
+    for p in parties:
+        own = cards.get(p, set())
+        inactive = sum(1 for c in own if classes[c][0] == "DC" and b.n_of(c) == 0 and b.b_of(classes[c][1]) < 10000)
+        expected[p] = (len(own), len(credit.get(p, set())), sum(b.n_of(c) for c in own),
+                       sum(b.b_of(a) for a in accounts.get(p, set())), inactive)
+    got = {r.UNI_PT_KEY: (r.debit_cards, r.credit_cards, r.debit_transactions, int(r.current_balance), r.inactive_debit_cards)
+           for r in QUERIES["party_portfolio_summary"](spark, d).collect()}
+    assert got == expected
