@@ -1,9 +1,13 @@
 """Sinks for streaming jobs: whole-table replacement and keyed upserts.
 
-Upserts are versioned snapshots: batch N reads the newest committed snapshot older than N,
-merges the batch into it with a per-key reduction and writes snapshot N.  A batch re-run after
-a stop rewrites snapshot N from the same inputs, so the result is the same.  Readers take the
-newest snapshot whose write completed (its ``_SUCCESS`` marker exists).
+A target folder holds two snapshot slots and a pointer file naming the batch id and slot of
+the last committed snapshot.  Batch N writes the slot the pointer does not name, then moves
+the pointer: a reader always finds a complete snapshot, storage stays at two snapshots however
+long the stream runs, and a batch replayed after a stop either finds its own commit (and
+skips) or rewrites the free slot from the same inputs.
+
+Upserts merge the batch into the committed snapshot with a per-key maximum, so an older row
+never replaces a newer one whatever order rows arrive in.
 """
 
 from __future__ import annotations
@@ -11,52 +15,68 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskmart.operators.choose import last_by
 
+POINTER = "_committed"
 
-def _fs(spark: SparkSession, path: str):
+
+def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[int]:
-    fs, root = _fs(spark, target)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def committed(spark: SparkSession, target: str) -> tuple[int, int] | None:
+    """(batch id, slot) of the last committed snapshot, or None before the first commit."""
+    fs, p = _path(spark, f"{target}/{POINTER}")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    batch, slot = text.split()
+    return int(batch), int(slot)
+
 
+def _commit(spark: SparkSession, target: str, batch_id: int, slot: int) -> None:
+    fs, p = _path(spark, f"{target}/{POINTER}")
+    out = fs.create(p, True)
+    try:
+        out.write(f"{batch_id} {slot}".encode("utf-8"))
+    finally:
+        out.close()
 
-def read_snapshot(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in committed_versions(spark, target) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/v={versions[-1]}")
+
+def read_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
+    c = committed(spark, target)
+    return None if c is None else spark.read.parquet(f"{target}/slot={c[1]}")
+
+
+def _write_batch(spark: SparkSession, target: str, batch_id: int, build) -> None:
+    c = committed(spark, target)
+    if c is not None and c[0] >= batch_id:
+        return  # this batch was committed before a stop; its replay changes nothing
+    current = None if c is None else spark.read.parquet(f"{target}/slot={c[1]}")
+    slot = 0 if c is None else 1 - c[1]
+    build(current).write.mode("overwrite").parquet(f"{target}/slot={slot}")
+    _commit(spark, target, batch_id, slot)
 
 
 class ReplaceTable:
-    """foreachBatch sink that replaces a stored table with each batch's complete result."""
+    """foreachBatch sink that replaces the stored table with each batch's complete result."""
 
     def __init__(self, target: str):
         self.target = target
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.target}/v={batch_id}")
+        _write_batch(batch.sparkSession, self.target, batch_id, lambda current: batch)
 
 
 class KeyedUpsert:
-    """foreachBatch sink keeping one row per ``key``: the row with the largest ``order``.
-
-    ``order`` is a list of Column expressions over the row's columns; the merge is a max, so
-    an older row never overwrites a newer one whatever order batches arrive in.
-    """
+    """foreachBatch sink keeping one row per ``key``: the row with the largest ``order``."""
 
     def __init__(self, target: str, key: Sequence[str], order: Sequence[Column], columns: Sequence[str]):
         self.target, self.key, self.order, self.columns = target, list(key), list(order), list(columns)
@@ -69,6 +89,4 @@ class KeyedUpsert:
         return last_by(rows, self.key, self.order, value_cols).select(*self.columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_snapshot(spark, self.target, before=batch_id)
-        self.merge(current, batch).write.mode("overwrite").parquet(f"{self.target}/v={batch_id}")
+        _write_batch(batch.sparkSession, self.target, batch_id, lambda current: self.merge(current, batch))

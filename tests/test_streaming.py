@@ -70,3 +70,26 @@ def test_streams_match_batch_on_tables(spark, sf_dir):
     assert _bag(got) == _bag(latest_points_state_from(spark, sf_dir))
     runs = spark.read.parquet(f"{sf_dir}/validator_runs.parquet")
     assert _bag(jobs.validator_run_stream_counts_from(spark, sf_dir)) == _bag(jobs.validator_run_counts(runs))
+
+
+def test_upsert_target_keeps_two_slots_and_skips_replayed_batches(spark):
+    from riskmart.streaming.sinks import KeyedUpsert, committed
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    folder = f"{landing}/points"
+    os.makedirs(folder)
+    schema = spark.createDataFrame([], POINTS_SCHEMA).schema
+    # Made-up points changes, one file per batch.
+    for i in range(4):
+        _land(spark, [(100 + i, 7, None, str(i), "10", "5", None), (200 + i, 8 + i, None, "1", "1", "1", None)], POINTS_SCHEMA, folder, f"b{i}")
+    run = jobs.StreamRun(target=f"{landing}/_out/table", checkpoint=f"{landing}/_out/ck")
+    stream = jobs.points_changes_rows(table_stream(spark, f"{folder}/*", schema=schema, max_files_per_trigger=1))
+    jobs.start_upserts(stream, run, ["customer_id"], jobs.points_order(), jobs.POINTS_COLUMNS).awaitTermination()
+    assert sorted(os.listdir(f"{landing}/_out/table")) == ["_committed", "slot=0", "slot=1"]
+    last, _ = committed(spark, run.target)
+    assert last == 3
+    before = _bag(jobs.current_table(spark, run, None))
+    replay = spark.createDataFrame([(7, 1, None, "old", "0", "0")], "customer_id bigint, change_id bigint, created_at string, points string, price_limit string, available_limit string")
+    KeyedUpsert(run.target, ["customer_id"], jobs.points_order(), jobs.POINTS_COLUMNS)(replay, last)
+    assert _bag(jobs.current_table(spark, run, None)) == before
+    assert dict((r[0], r[3]) for r in before)[7] == "3"
