@@ -85,7 +85,7 @@ def test_upsert_target_keeps_two_slots_and_skips_replayed_batches(spark):
     run = jobs.StreamRun(target=f"{landing}/_out/table", checkpoint=f"{landing}/_out/ck")
     stream = jobs.points_changes_rows(table_stream(spark, f"{folder}/*", schema=schema, max_files_per_trigger=1))
     jobs.start_upserts(stream, run, ["customer_id"], jobs.points_order(), jobs.POINTS_COLUMNS).awaitTermination()
-    assert sorted(os.listdir(f"{landing}/_out/table")) == ["_committed", "slot=0", "slot=1"]
+    assert sorted(n for n in os.listdir(f"{landing}/_out/table") if not n.startswith(".")) == ["_committed", "slot=0", "slot=1"]
     last, _ = committed(spark, run.target)
     assert last == 3
     before = _bag(jobs.current_table(spark, run, None))
