@@ -127,22 +127,27 @@ def parse_failure_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def debit_extract_audit(debit: DataFrame, trn: DataFrame, balances: DataFrame) -> DataFrame:
+    """One row: three aggregation passes (card rows, transaction rows, balance rows) whose
+    one-row results are stacked and folded, never cross-joined."""
     accounts = balances.select(integer_text("SRC_ID").alias("PRIMARY_ACCOUNT")).where(F.col("PRIMARY_ACCOUNT").isNotNull()).distinct().withColumn("_bal", F.lit(True))
     trn_cards = trn.select("CARD_NUM").where(F.col("CARD_NUM").isNotNull()).distinct().withColumn("_trn", F.lit(True))
-    rows = debit.join(accounts, "PRIMARY_ACCOUNT", "left").join(trn_cards, "CARD_NUM", "left")
-    metrics = [
-        rows.agg(F.lit("card_rows").alias("m"), F.count(F.lit(1)).alias("v")),
-        debit.agg(F.lit("cards").alias("m"), F.count_distinct("CARD_NUM").alias("v")),
-        debit.agg(F.lit("parties").alias("m"), F.count_distinct("UNI_PT_KEY").alias("v")),
-        debit.agg(F.lit("cifs").alias("m"), F.count_distinct("CIF").alias("v")),
-        rows.agg(F.lit("balance_matched").alias("m"), F.count_if(F.col("_bal").isNotNull()).alias("v")),
-        rows.agg(F.lit("balance_unmatched").alias("m"), F.count_if(F.col("_bal").isNull()).alias("v")),
-        rows.agg(F.lit("trn_matched").alias("m"), F.count_if(F.col("_trn").isNotNull()).alias("v")),
-        trn.agg(F.lit("bad_amounts").alias("m"), F.count_if(F.col("TRN_AMT").isNotNull() & read_comma_number("TRN_AMT").isNull()).alias("v")),
-        balances.agg(F.lit("bad_balances").alias("m"), F.count_if(F.col("CA_BAL").isNotNull() & read_comma_number("CA_BAL").isNull()).alias("v")),
-    ]
-    names = [m for m in ("card_rows", "cards", "parties", "cifs", "balance_matched", "balance_unmatched", "trn_matched", "bad_amounts", "bad_balances")]
-    return _union(metrics).agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).cast("bigint").alias(n) for n in names])
+    rows = debit.select("CARD_NUM", "UNI_PT_KEY", "CIF", "PRIMARY_ACCOUNT").join(accounts, "PRIMARY_ACCOUNT", "left").join(trn_cards, "CARD_NUM", "left")
+    names = ["card_rows", "cards", "parties", "cifs", "balance_matched", "balance_unmatched", "trn_matched", "bad_amounts", "bad_balances"]
+
+    def metrics(df: DataFrame, **aggs) -> DataFrame:
+        return df.agg(*[a.cast("bigint").alias(n) for n, a in aggs.items()]).select(
+            *[F.lit(None).cast("bigint").alias(n) if n not in aggs else F.col(n) for n in names]
+        )
+
+    card_side = metrics(
+        rows,
+        card_rows=F.count(F.lit(1)), cards=F.count_distinct("CARD_NUM"), parties=F.count_distinct("UNI_PT_KEY"),
+        cifs=F.count_distinct("CIF"), balance_matched=F.count_if(F.col("_bal").isNotNull()),
+        balance_unmatched=F.count_if(F.col("_bal").isNull()), trn_matched=F.count_if(F.col("_trn").isNotNull()),
+    )
+    trn_side = metrics(trn, bad_amounts=F.count_if(F.col("TRN_AMT").isNotNull() & read_comma_number("TRN_AMT").isNull()))
+    bal_side = metrics(balances, bad_balances=F.count_if(F.col("CA_BAL").isNotNull() & read_comma_number("CA_BAL").isNull()))
+    return _union([card_side, trn_side, bal_side]).agg(*[F.max(n).alias(n) for n in names])
 
 
 def approx_card_cardinality(debit: DataFrame, credit: DataFrame, lg_k: int = 16) -> DataFrame:

@@ -138,18 +138,30 @@ def credit_card_measures(credit: DataFrame) -> DataFrame:
     )
 
 
+def prefer_debit(debit_rows: DataFrame, credit_rows: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per non-null CARD_NUM over both extracts; a card in both takes its debit row.
+
+    A single union and one aggregation: the row with the smallest (source, attributes) struct
+    wins, source 0 being the debit extract.  Rows sharing a CARD_NUM within one extract are
+    copies, so which copy wins does not matter.
+    """
+    attrs = [c for c in cols if c != "CARD_NUM"]
+    tagged = debit_rows.select("CARD_NUM", F.lit(0).alias("_src"), *attrs).unionByName(
+        credit_rows.select("CARD_NUM", F.lit(1).alias("_src"), *attrs)
+    )
+    best = tagged.where(F.col("CARD_NUM").isNotNull()).groupBy("CARD_NUM").agg(F.min(F.struct("_src", *attrs)).alias("_best"))
+    return best.select("CARD_NUM", *[F.col("_best")[c].alias(c) for c in attrs])
+
+
 def all_card_measures(debit: DataFrame, credit: DataFrame, trn: DataFrame, balances: DataFrame | None) -> DataFrame:
     """Every card of both extracts with its measures; a card in both takes its debit values."""
-    d = debit_card_measures(debit, trn, balances)
-    c = credit_card_measures(credit).join(d.select("CARD_NUM"), "CARD_NUM", "left_anti")
-    return d.unionByName(c)
+    cols = ["CARD_NUM", "UNI_PT_KEY", "CARD_CLASS_CODE", "CARD_SEGMENT", "CARD_EXPIRY_DATE", "n", "a", "b"]
+    return prefer_debit(debit_card_measures(debit, trn, balances), credit_card_measures(credit), cols)
 
 
 def all_cards(debit: DataFrame, credit: DataFrame, cols: list[str]) -> DataFrame:
     """Card attributes for every card; debit row wins for cards in both extracts."""
-    d = distinct_cards(debit, cols)
-    c = distinct_cards(credit, cols).join(d.select("CARD_NUM"), "CARD_NUM", "left_anti")
-    return d.unionByName(c)
+    return prefer_debit(debit, credit, cols)
 
 
 # ------------------------------------------------------------------ queries
@@ -246,8 +258,8 @@ def balance_bands(debit: DataFrame, credit: DataFrame, balances: DataFrame) -> D
     d = d.join(bal, "PRIMARY_ACCOUNT", "left").select(
         "CARD_NUM", F.coalesce(truncate_to_long(read_comma_number("CA_BAL")), F.lit(0)).alias("b")
     )
-    c = distinct_cards(credit, ["CARD_NUM"]).join(d.select("CARD_NUM"), "CARD_NUM", "left_anti").select("CARD_NUM", F.lit(0).cast("bigint").alias("b"))
-    cards = d.unionByName(c)
+    c = credit.select("CARD_NUM", F.lit(0).cast("bigint").alias("b"))
+    cards = prefer_debit(d, c, ["CARD_NUM", "b"])
     return cards.select("CARD_NUM", F.col("b").alias("CA_BAL"), balance_band(F.col("b")).alias("CA_BAL_BINS"))
 
 

@@ -301,15 +301,19 @@ def validator_mart(t: ValidatorMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     customer.  Order runs take shop and customer from the order, precheck runs from the
     precheck; runs of the internal shop are left out.  No DISTINCT: repeated results repeat."""
     r = V.resolve_runs(t.runs)
-    orders = V._orders_by_value(t.orders).select("_order_value", F.col("eshop_id").alias("_order_shop"))
-    r = r.withColumn("_order_value", F.when(F.col("run") == "order", V.order_value(F.col("order_id"))))
-    r = r.join(orders, "_order_value", "left")
+    kind = F.coalesce(F.col("run"), F.lit(""))
+    # Runs of the other kind get a key that matches nothing and is spread by run id.
+    orders = V._orders_by_value(t.orders).select(
+        F.struct(F.lit(True).alias("o"), F.col("_order_value").alias("v")).alias("_order_key"), F.col("eshop_id").alias("_order_shop")
+    )
+    r = r.withColumn("_order_key", V.order_join_key(kind, V.order_value(F.col("order_id")), F.col("id"))).join(orders, "_order_key", "left")
     if t.prechecks is not None:
         pre = t.prechecks.select(
-            F.col("id").cast("decimal(38,10)").alias("_pre_value"), F.col("eshop_id").alias("_pre_shop"),
+            F.struct(F.lit(True).alias("o"), F.col("id").cast("decimal(38,10)").alias("v")).alias("_pre_key"), F.col("eshop_id").alias("_pre_shop"),
             read_number(F.trim(F.col("matched_customer_id").cast("string")), "decimal(38,0)").alias("_pre_customer"),
         )
-        r = r.withColumn("_pre_value", F.when(F.col("run") == "precheck", V.order_value(F.col("precheck_id")))).join(pre, "_pre_value", "left")
+        pre_kind = F.when(kind == "precheck", F.lit("order")).otherwise(F.lit(""))
+        r = r.withColumn("_pre_key", V.order_join_key(pre_kind, V.order_value(F.col("precheck_id")), F.col("id"))).join(pre, "_pre_key", "left")
     else:
         r = r.select("*", F.lit(None).cast("bigint").alias("_pre_shop"), F.lit(None).cast("decimal(38,0)").alias("_pre_customer"))
     r = r.where(

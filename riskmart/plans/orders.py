@@ -280,31 +280,24 @@ def shop_delinquency_trend(orders: DataFrame, as_of: str = RUN_DATE) -> DataFram
 def fraud_grade_performance(orders: DataFrame, bonuses: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
     """Per fraud grade: order-score pairs and those at least 30 days past due.
 
-    Orders are reduced to (customer, 30+ flag) counts before meeting the scores, so a
-    customer's k orders and m score rows cost k + m rows, not k * m.
+    Orders are reduced to (customer, orders, late orders) and scores to (customer, grade,
+    records) before they meet, so a customer's k orders and m score records cost one joined
+    row per grade, never k * m rows.  A customer with no score record (or no customer) keeps
+    one pair per order with no grade.
     """
     o = external_orders(orders).select("customer_id", (dpd_column(as_of) >= 30).alias("late"))
-    per_customer = o.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("late")).alias("n_late")
-    )
+    per_customer = o.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("late")).alias("n_late"))
     grades = bonuses.where(F.col("customer_id").isNotNull()).select(
         "customer_id", fraud_grade(F.col("fraud_score")).alias("fraud_rating")
     ).groupBy("customer_id", "fraud_rating").agg(F.count(F.lit(1)).alias("n_scores"))
-    known = per_customer.join(grades, "customer_id", "inner").select(
-        "fraud_rating",
-        (F.col("n_orders") * F.col("n_scores")).alias("pairs"),
-        (F.col("n_late") * F.col("n_scores")).alias("late_pairs"),
-    )
-    scored = grades.select("customer_id").distinct()
-    unknown = per_customer.join(scored, "customer_id", "left_anti").select(
-        F.lit(None).cast("string").alias("fraud_rating"), F.col("n_orders").alias("pairs"), F.col("n_late").alias("late_pairs")
-    )
-    nulls = o.where(F.col("customer_id").isNull()).select(
-        F.lit(None).cast("string").alias("fraud_rating"), F.lit(1).cast("bigint").alias("pairs"),
-        F.col("late").cast("bigint").alias("late_pairs"),
-    )
-    return known.unionByName(unknown).unionByName(nulls).groupBy("fraud_rating").agg(
-        F.sum("pairs").cast("bigint").alias("pairs"), F.coalesce(F.sum("late_pairs"), F.lit(0)).cast("bigint").alias("dpd30_pairs")
+    per_records = F.coalesce(F.col("n_scores"), F.lit(1))
+    return (
+        per_customer.join(grades, "customer_id", "left")
+        .groupBy("fraud_rating")
+        .agg(
+            F.sum(F.col("n_orders") * per_records).cast("bigint").alias("pairs"),
+            F.sum(F.col("n_late") * per_records).cast("bigint").alias("dpd30_pairs"),
+        )
     )
 
 

@@ -181,24 +181,30 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def order_join_key(run: Column, value: Column, spread: Column) -> Column:
+    """Join key of a run to its order: (True, order value) for order runs; for other runs a
+    key that matches no order and is spread by ``spread``, so the many runs without an order
+    neither pile into one task (as a NULL key would) nor need a second scan."""
+    is_order = run == "order"
+    return F.struct(is_order.alias("o"), F.when(is_order, value).otherwise(spread.cast("decimal(38,10)")).alias("v"))
+
+
 def validator_audit(runs: DataFrame, results: DataFrame, orders: DataFrame, shops: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
     """Every run paired with each of its results (a run without results gives one row),
     classified as order or precheck run, with the shop of an order run's order."""
     r = resolve_runs(runs)
-    order_runs = r.where(F.col("run") == "order").withColumn("_order_value", order_value(F.col("order_id")))
-    o = _orders_by_value(orders).select("_order_value", F.col("eshop_id").alias("_eshop_id"))
+    r = r.withColumn("_key", order_join_key(F.coalesce(F.col("run"), F.lit("")), order_value(F.col("order_id")), F.col("id")))
+    o = _orders_by_value(orders).select(
+        F.struct(F.lit(True).alias("o"), F.col("_order_value").alias("v")).alias("_key"), F.col("eshop_id").alias("_eshop_id")
+    )
     s = shops.select(F.col("id").alias("_eshop_id"), F.col("name").alias("eshop_name"))
-    with_shop = (
-        order_runs.join(o, "_order_value", "left")
+    classified = (
+        r.join(o, "_key", "left")
         .join(s, "_eshop_id", "left")
         .where(F.col("_eshop_id").isNull() | (F.col("_eshop_id") != INTERNAL_SHOP))
-        .withColumn("customer_id", read_number(F.trim(F.col("customer_id")), "decimal(38,0)"))
-        .drop("_order_value", "_eshop_id")
+        .withColumn("customer_id", F.when(F.col("run") == "order", read_number(F.trim(F.col("customer_id")), "decimal(38,0)")))
+        .withColumn("eshop_name", F.when(F.col("run") == "order", F.col("eshop_name")))
     )
-    other_runs = r.where(F.col("run").isNull() | (F.col("run") != "order")).withColumn(
-        "eshop_name", F.lit(None).cast("string")
-    ).withColumn("customer_id", F.lit(None).cast("decimal(38,0)"))
-    classified = with_shop.unionByName(other_runs)
     v = results.select(
         "validator_set_result_id", F.col("validator_slug").alias("validator"), "validator_config_id",
         F.col("result").alias("val_result_code"), "fail_action", "computed_attrs", "message",
