@@ -21,6 +21,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "riskm
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="riskmart-warehouse-"))
         .getOrCreate()
     )
 

@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 POSITION = "_position"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, with_position: bool = False) -> DataFrame:
-    """Read table ``name`` from ``data_dir``.
+    """Read table ``name`` from ``data_dir``: a folder holding ``<name>.parquet``, or
+    ``catalog:<database>`` for tables laid out by ``sources.layout.bucket_landing_tables``.
 
     ``with_position`` adds ``_position``, a struct of the source file path and the row's index
     inside that file, so "first row in file order" can be chosen with a plain ``min`` after
     any shuffle.  The index comes from the Parquet reader itself, so it is exact however the
     file is split into tasks.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if data_dir.startswith(CATALOG_PREFIX):
+        df = spark.table(f"`{data_dir[len(CATALOG_PREFIX):]}`.`{name}`")
+    else:
+        df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return with_file_position(df) if with_position else df
 
 
