@@ -32,3 +32,10 @@ def last_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: S
 def first_in_file_order(df: DataFrame, keys: Sequence[str], cols: Sequence[str], position: str = "_position") -> DataFrame:
     """Per key, the earliest row by source file position (see ``sources.read_table``)."""
     return first_by(df, keys, [F.col(position)], cols)
+
+
+def join_matching_nulls(df: DataFrame, other: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join on ``key`` where a missing key also matches a missing key, the way data-frame
+    libraries merge; ordinary joins never match NULL to NULL.  The result keeps one ``key``."""
+    right = other.withColumnRenamed(key, "_other_key")
+    return df.join(right, df[key].eqNullSafe(right["_other_key"]), how).drop("_other_key")

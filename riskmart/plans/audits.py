@@ -150,6 +150,11 @@ def debit_extract_audit(debit: DataFrame, trn: DataFrame, balances: DataFrame) -
     return _union([card_side, trn_side, bal_side]).agg(*[F.max(n).alias(n) for n in names])
 
 
+def flag_coverage(df: DataFrame, flags: list[str]) -> DataFrame:
+    """One row: how many rows carry each '1'/'0' (or 1/0) flag set, in one pass."""
+    return df.agg(*[F.count_if(F.col(f).cast("int") == 1).alias(f) for f in flags])
+
+
 def approx_card_cardinality(debit: DataFrame, credit: DataFrame, lg_k: int = 16) -> DataFrame:
     """HyperLogLog sketch estimates (DataSketches).  With 2^16 buckets the relative standard
     error is about 0.4%, so the 2% bound holds at five standard deviations.  Each task keeps

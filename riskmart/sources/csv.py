@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]|"")*"'
+# Texts that extract consumers read as a missing value (the pandas CSV reader's default list).
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 def _fields(line: str, sep: str) -> list[str]:
@@ -28,9 +33,11 @@ def read_extract_csv(spark: SparkSession, path: str, *, sep: str = ";", columns:
                      empty_as_null: bool = True) -> DataFrame:
     """All columns as text; ``columns`` selects a subset by header name after parsing.
 
-    By default an empty field is missing whether quoted or not, as extract consumers expect;
-    with ``empty_as_null=False`` a quoted empty field ``""`` stays empty text, which makes a
-    file written by ``sinks.write_delimited`` read back exactly.
+    By default an empty field is missing whether quoted or not, and so are the usual missing
+    tokens (``MISSING_TOKENS``: 'NA', 'null', 'nan', ...), as extract consumers expect; with
+    ``empty_as_null=False`` only absent fields are missing and every text -- a quoted empty
+    field ``""`` included -- is kept, which makes a file written by ``sinks.write_delimited``
+    read back exactly.
     """
     lines = spark.read.text(path).select(F.regexp_replace("value", r"\r$", "").alias("line"))
     first = lines.limit(1).collect()
@@ -46,5 +53,22 @@ def read_extract_csv(spark: SparkSession, path: str, *, sep: str = ";", columns:
     if not empty_as_null:
         options["nullValue"] = "\u0000"  # a token no extract contains: only absent fields are NULL
     parsed = body.select(F.from_csv("line", ddl, options).alias("r"))
-    out = parsed.select(*[F.col("r")[h].alias(h) for h in header])
+    if empty_as_null:
+        out = parsed.select(*[F.when(~F.col("r")[h].isin(MISSING_TOKENS), F.col("r")[h]).alias(h) for h in header])
+    else:
+        out = parsed.select(*[F.col("r")[h].alias(h) for h in header])
     return out.select(*columns) if columns is not None else out
+
+
+def typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named text columns to their types by name (NULL where a value does not read);
+    dates read only from 'YYYY-MM-DD'.  Other columns stay text."""
+    from riskmart.functions.parsing import read_date
+
+    def cast(c: str):
+        t = types.get(c)
+        if t is None:
+            return F.col(c)
+        return (read_date(F.col(c)) if t == "date" else F.col(c).try_cast(t)).alias(c)
+
+    return df.select(*[cast(c) for c in df.columns])
