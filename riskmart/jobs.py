@@ -7,6 +7,7 @@ rerun after a stop leaves the same content as an uninterrupted run.
     python -m riskmart card-trn-intake   --data DIR --out DIR
     python -m riskmart validator-audit   --data DIR --out DIR --as-of YYYY-MM-DD
     python -m riskmart debit-profile     --data DIR --out DIR
+    python -m riskmart debit-profile-extracts --data EXTRACTS_DIR --out DIR
 """
 
 from __future__ import annotations
@@ -58,9 +59,23 @@ def run_debit_profile(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     return spark.read.parquet(f"{out_dir}/debit_extract_audit").first().asDict()
 
 
+def run_debit_profile_extracts(spark: SparkSession, extracts_dir: str, out_dir: str) -> dict[str, int]:
+    """The full 47-column debit profile from a delivery of ';' extract files (one subfolder per
+    extract), written as a ';'-separated file with a header; returns how many card rows carry
+    each flag."""
+    from riskmart.plans.card_products import CARD_FLAGS, PARTY_FLAGS, debit_profile, read_debit_extracts
+
+    profile = debit_profile(read_debit_extracts(spark, extracts_dir))
+    write_delimited(profile, f"{out_dir}/debit_profile")
+    flags = [n for _, n in PARTY_FLAGS + CARD_FLAGS] + ["OWNER_FLAG"]
+    written = spark.read.option("header", True).option("sep", ";").csv(f"{out_dir}/debit_profile")
+    return audits.flag_coverage(written, flags).first().asDict() | {"rows": written.count()}
+
+
 JOBS = {
     "order-intake": run_order_intake,
     "card-trn-intake": run_card_trn_intake,
     "validator-audit": run_validator_audit,
     "debit-profile": run_debit_profile,
+    "debit-profile-extracts": run_debit_profile_extracts,
 }

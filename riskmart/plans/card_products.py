@@ -198,3 +198,42 @@ def debit_extracts_from_tables(spark, data_dir: str) -> DebitExtracts:
         transactions=read_table(spark, data_dir, "card_trn_totals"),
         current_balances=read_table(spark, data_dir, "account_balances", with_position=True),
     )
+
+
+# Extract folders of a debit extract delivery: field of DebitExtracts -> columns read.
+EXTRACT_COLUMNS = {
+    "cards": None,
+    "transactions": ["CARD_NUM", "TRN_TP", "TRN_COUNT", "TRN_AMT"],
+    "current_balances": ["SRC_ID", "CA_BAL", "CURR_ACC_ID"],
+    "other_products": ["UNI_PT_KEY"],
+    "mobile_banking": ["UNI_PT_KEY"],
+    "internet_banking": ["UNI_PT_KEY"],
+    "staff": ["UNI_PT_KEY"],
+    "branch_delivery": ["CARD_NUM"],
+    "insurance": ["CARD_NUM"],
+    "contacts": ["UNI_PT_KEY", *CONTACT_COLUMNS],
+    "addresses": ["CARD_NUM", *ADDRESS_COLUMNS],
+    "owners": ["CARD_NUM", "OWNER_FLAG"],
+    "average_balances": ["SRC_ID", "AVG_DR_BAL"],
+}
+POSITIONED = {"current_balances", "average_balances"}
+
+
+def read_debit_extracts(spark, folder: str) -> DebitExtracts:
+    """Read a delivery of ';'-separated extract files, one subfolder per extract named like
+    the fields of ``DebitExtracts``.  Cards, transactions and current balances are required;
+    the other extracts are optional.  Balance extracts keep their file order."""
+    from riskmart.sources.csv import read_extract_csv
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for name, cols in EXTRACT_COLUMNS.items():
+        sub = f"{folder.rstrip('/')}/{name}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(sub)):
+            found[name] = read_extract_csv(spark, sub, columns=cols, with_position=name in POSITIONED)
+    missing = [n for n in ("cards", "transactions", "current_balances") if n not in found]
+    if missing:
+        raise ValueError(f"missing extracts in {folder}: {missing}")
+    return DebitExtracts(**found)

@@ -30,7 +30,7 @@ def _fields(line: str, sep: str) -> list[str]:
 
 
 def read_extract_csv(spark: SparkSession, path: str, *, sep: str = ";", columns: Sequence[str] | None = None,
-                     empty_as_null: bool = True) -> DataFrame:
+                     empty_as_null: bool = True, with_position: bool = False) -> DataFrame:
     """All columns as text; ``columns`` selects a subset by header name after parsing.
 
     By default an empty field is missing whether quoted or not, and so are the usual missing
@@ -39,8 +39,13 @@ def read_extract_csv(spark: SparkSession, path: str, *, sep: str = ";", columns:
     field ``""`` included -- is kept, which makes a file written by ``sinks.write_delimited``
     read back exactly.
     """
-    lines = spark.read.text(path).select(F.regexp_replace("value", r"\r$", "").alias("line"))
-    first = lines.limit(1).collect()
+    raw = spark.read.text(path)
+    position = F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    lines = raw.select(F.regexp_replace("value", r"\r$", "").alias("line"), position.alias("_position"))
+    first = lines.select("line").limit(1).collect()
     if not first:
         raise ValueError(f"no header line in {path}")
     header_line = first[0].line
@@ -52,12 +57,14 @@ def read_extract_csv(spark: SparkSession, path: str, *, sep: str = ";", columns:
     options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     if not empty_as_null:
         options["nullValue"] = "\u0000"  # a token no extract contains: only absent fields are NULL
-    parsed = body.select(F.from_csv("line", ddl, options).alias("r"))
+    parsed = body.select(F.from_csv("line", ddl, options).alias("r"), "_position")
     if empty_as_null:
-        out = parsed.select(*[F.when(~F.col("r")[h].isin(MISSING_TOKENS), F.col("r")[h]).alias(h) for h in header])
+        cols = [F.when(~F.col("r")[h].isin(MISSING_TOKENS), F.col("r")[h]).alias(h) for h in header]
     else:
-        out = parsed.select(*[F.col("r")[h].alias(h) for h in header])
-    return out.select(*columns) if columns is not None else out
+        cols = [F.col("r")[h].alias(h) for h in header]
+    out = parsed.select(*cols, "_position")
+    keep = list(columns) if columns is not None else header
+    return out.select(*keep, *(["_position"] if with_position else []))
 
 
 def typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
