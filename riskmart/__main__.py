@@ -15,10 +15,15 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--data", required=True, help="folder of landing tables")
     parser.add_argument("--out", required=True, help="folder of outputs")
-    parser.add_argument("--as-of", default=None, help="run date (validator-audit)")
+    parser.add_argument("--as-of", default=None, help="run date (audit and mart jobs)")
+    parser.add_argument("--extracts", default=None, help="folder of optional extracts (mart jobs)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"riskmart-{args.job}").getOrCreate()
-    kwargs = {"as_of": args.as_of} if args.as_of and args.job == "validator-audit" else {}
+    kwargs = {}
+    if args.as_of and args.job in ("validator-audit", "order-mart", "validator-mart"):
+        kwargs["as_of"] = args.as_of
+    if args.extracts and args.job in ("order-mart", "validator-mart"):
+        kwargs["extracts_dir"] = args.extracts
     result = JOBS[args.job](spark, args.data, args.out, **kwargs)
     if result is not None:
         print(json.dumps(result, default=str))

@@ -8,6 +8,8 @@ rerun after a stop leaves the same content as an uninterrupted run.
     python -m riskmart validator-audit   --data DIR --out DIR --as-of YYYY-MM-DD
     python -m riskmart debit-profile     --data DIR --out DIR
     python -m riskmart debit-profile-extracts --data EXTRACTS_DIR --out DIR
+    python -m riskmart order-mart        --data DIR --out DIR [--as-of DATE] [--extracts DIR]
+    python -m riskmart validator-mart    --data DIR --out DIR [--as-of DATE] [--extracts DIR]
 """
 
 from __future__ import annotations
@@ -72,10 +74,53 @@ def run_debit_profile_extracts(spark: SparkSession, extracts_dir: str, out_dir:
     return audits.flag_coverage(written, flags).first().asDict() | {"rows": written.count()}
 
 
+def _optional_tables(spark: SparkSession, folder: str | None, names) -> dict:
+    """Tables of ``folder`` that exist, by name (``<name>.parquet``); none without a folder."""
+    if not folder:
+        return {}
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {n: read_table(spark, folder, n) for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{n}.parquet"))}
+
+
+ORDER_EXTRACTS = ["customers", "addresses", "fingerprints", "fingerprint_data", "order_states", "state_reasons", "debt_states", "run_states"]
+VALIDATOR_EXTRACTS = ["configs", "prechecks", "run_states", "result_codes", "fail_actions"]
+
+
+def run_order_mart(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = RUN_DATE, extracts_dir: str | None = None) -> None:
+    """Replace the stored order mart; extracts (customers, addresses, fingerprints, codebooks)
+    are read from ``extracts_dir`` when present there."""
+    from riskmart.plans.order_marts import OrderMartInputs, order_mart
+
+    t = {n: read_table(spark, data_dir, n) for n in ("eshop_orders", "eshops", "order_goods", "credit_bonuses", "shop_histories",
+                                                    "points_changes", "validator_runs", "validator_results")}
+    inputs = OrderMartInputs(
+        orders=t["eshop_orders"], shops=t["eshops"], goods=t["order_goods"], bonuses=t["credit_bonuses"], histories=t["shop_histories"],
+        changes=t["points_changes"], runs=t["validator_runs"], results=t["validator_results"],
+        **_optional_tables(spark, extracts_dir, ORDER_EXTRACTS),
+    )
+    replace_table(order_mart(inputs, as_of), f"{out_dir}/order_mart")
+
+
+def run_validator_mart(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = RUN_DATE, extracts_dir: str | None = None) -> None:
+    """Replace the stored validator mart; configurations, prechecks and codebooks are read
+    from ``extracts_dir`` when present there."""
+    from riskmart.plans.order_marts import ValidatorMartInputs, validator_mart
+
+    inputs = ValidatorMartInputs(
+        runs=read_table(spark, data_dir, "validator_runs"), results=read_table(spark, data_dir, "validator_results"),
+        orders=read_table(spark, data_dir, "eshop_orders"), shops=read_table(spark, data_dir, "eshops"),
+        **_optional_tables(spark, extracts_dir, VALIDATOR_EXTRACTS),
+    )
+    replace_table(validator_mart(inputs, as_of), f"{out_dir}/validator_mart")
+
+
 JOBS = {
     "order-intake": run_order_intake,
     "card-trn-intake": run_card_trn_intake,
     "validator-audit": run_validator_audit,
     "debit-profile": run_debit_profile,
     "debit-profile-extracts": run_debit_profile_extracts,
+    "order-mart": run_order_mart,
+    "validator-mart": run_validator_mart,
 }
