@@ -1,16 +1,21 @@
 """Connected components of a node-key incidence table by min-label propagation.
 
 Nodes are linked when they share a key.  Each round moves every node's label to the smallest
-label among the nodes sharing any of its keys (node -> key -> node), so a component settles on
-its smallest node id after as many rounds as its diameter.  Rounds run until no label changes;
-there is no round limit.  Per-key minima are partial aggregates, so a key shared by a huge
-number of nodes costs one partial row per task.  Labels are checkpointed every round to the
-shared checkpoint folder, which keeps the plan short and lets a lost executor recompute only
-the current round.
+label among the nodes sharing any of its keys (node -> key -> node), then lets every node take
+its label's own label (pointer jumping), which halves the remaining distances, so even a long
+chain settles in a number of rounds logarithmic in its length.  Labels only ever move to
+smaller ids of the same component, and a fixed point has one label -- the smallest id -- per
+component.  Rounds run until no label changes; there is no round limit.  Per-key minima are
+partial aggregates, so a key shared by a huge number of nodes costs one partial row per task.
+Each round's labels are written as a table in the shared checkpoint folder and read back, so
+every round starts from a fresh, short plan and a lost executor recomputes only the current
+round.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +27,37 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
 
     ``nodes`` has column ``node``; ``links`` has (``node``, ``key``) incidences.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = links.select(F.col(node).alias("node"), F.col(key).alias("key")).where(
-        F.col("node").isNotNull() & F.col("key").isNotNull()
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct().withColumn(
-        "label", F.col("node")
-    ).checkpoint()
+    spark = nodes.sparkSession
+    work = f"{checkpoint_root(spark)}/components/{uuid.uuid4().hex}"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    edges = stored(
+        links.select(F.col(node).alias("node"), F.col(key).alias("key"))
+        .where(F.col("node").isNotNull() & F.col("key").isNotNull()).distinct(),
+        "edges",
+    )
+    labels = stored(
+        nodes.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct().withColumn("label", F.col("node")),
+        "labels_0",
+    )
+    rnd = 0
     while True:
+        rnd += 1
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         reach = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("reach"))
-        updated = (
-            labels.join(reach, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("reach"), F.col("label"))).alias("label"),
-                    (F.coalesce(F.col("reach"), F.col("label")) < F.col("label")).alias("_moved"))
-            .checkpoint()
+        stepped = labels.join(reach, "node", "left").select(
+            "node", F.col("label").alias("_old"), F.least(F.col("label"), F.coalesce(F.col("reach"), F.col("label"))).alias("label")
+        )
+        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
+        updated = stored(
+            stepped.join(parent, "label", "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old")
+            .withColumn("_moved", F.col("label") < F.col("_old"))
+            .drop("_old"),
+            f"labels_{rnd}",
         )
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")

@@ -64,3 +64,17 @@ def test_default_risk_model_ranks_holdout(spark, sf_dir):
     assert joined.where("p_dpd30 < 0 or p_dpd30 > 1").count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_dpd30", labelCol="label").evaluate(joined)
     assert auc >= 0.65
+
+
+def test_long_chain_settles(spark):
+    # Made-up chain: customer i shares an e-mail with i + 1, 300 links long, in shuffled ids.
+    import random
+
+    ids = list(range(1000, 1301))
+    random.Random(2).shuffle(ids)
+    rows = []
+    for i in range(300):
+        rows.append((2 * i, ids[i], f"link{i}@x.test", None))
+        rows.append((2 * i + 1, ids[i + 1], f"link{i}@x.test", None))
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in shared_contact_clusters(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()}
+    assert set(got.values()) == {(1000, 301)}
