@@ -15,7 +15,6 @@ from riskmart import RUN_DATE
 from riskmart.functions import json as J
 from riskmart.functions.parsing import read_date, read_money, read_number, read_timestamp
 from riskmart.functions.rules import (
-    DPD_THRESHOLDS,
     MIGRATION_MARKER,
     PAID,
     customer_type,

@@ -18,8 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.functions.parsing import order_number, read_timestamp
-from riskmart.functions.rules import CANCELLED_RUN_STATE
+from riskmart.functions.parsing import read_timestamp
 from riskmart.plans.validation import counted_runs, phone_results, telco_score_of
 from riskmart.session import checkpoint_root
 from riskmart.streaming.sinks import KeyedUpsert, ReplaceTable, read_snapshot

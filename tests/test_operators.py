@@ -3,8 +3,6 @@
 import random
 from fractions import Fraction
 
-from pyspark.sql import functions as F
-
 from riskmart.operators.asof import asof_latest
 from riskmart.operators.ranking import percentile_rank
 
