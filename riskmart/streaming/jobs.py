@@ -79,15 +79,46 @@ def points_changes_rows(changes: DataFrame) -> DataFrame:
     )
 
 
-def start_counts(stream: DataFrame, run: StreamRun, trigger_once: bool = True):
+def _trigger(w, trigger_once: bool, interval: str):
+    return w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime=interval)
+
+
+def start_counts(stream: DataFrame, run: StreamRun, trigger_once: bool = True, interval: str = "1 minute"):
+    """Start a complete-mode count stream whose stored table is replaced after each batch."""
     w = stream.writeStream.outputMode("complete").foreachBatch(ReplaceTable(run.target)).option("checkpointLocation", run.checkpoint)
-    return (w.trigger(availableNow=True) if trigger_once else w).start()
+    return _trigger(w, trigger_once, interval).start()
 
 
-def start_upserts(stream: DataFrame, run: StreamRun, key, order, columns, trigger_once: bool = True):
+def start_upserts(stream: DataFrame, run: StreamRun, key, order, columns, trigger_once: bool = True, interval: str = "1 minute"):
+    """Start an append stream merged into the stored table keyed by ``key`` after each batch."""
     sink = KeyedUpsert(run.target, key, order, columns)
     w = stream.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", run.checkpoint)
-    return (w.trigger(availableNow=True) if trigger_once else w).start()
+    return _trigger(w, trigger_once, interval).start()
+
+
+def run_landing_stream(spark: SparkSession, job: str, landing: str, target: str, checkpoint: str,
+                       trigger_once: bool = True, runs_table: str | None = None):
+    """Run one of the streams over a landing folder of appended Parquet files.
+
+    ``job`` is one of validator-run-counts, order-intake-counts, telco-scores (needs
+    ``runs_table``, the validator runs as Parquet) or points-state.  With ``trigger_once``
+    the stream processes what has landed and stops; otherwise it runs every minute.
+    """
+    run = StreamRun(target=target, checkpoint=checkpoint)
+    rows = table_stream(spark, landing)
+    if job == "validator-run-counts":
+        q = start_counts(validator_run_counts(rows), run, trigger_once)
+    elif job == "order-intake-counts":
+        q = start_counts(order_intake_counts(rows), run, trigger_once)
+    elif job == "telco-scores":
+        if not runs_table:
+            raise ValueError("telco-scores needs the validator runs table")
+        q = start_upserts(telco_candidates(rows, spark.read.parquet(runs_table)), run, ["order_id"], telco_order(), TELCO_COLUMNS, trigger_once)
+    elif job == "points-state":
+        q = start_upserts(points_changes_rows(rows), run, ["customer_id"], points_order(), POINTS_COLUMNS, trigger_once)
+    else:
+        raise ValueError(f"unknown stream {job}")
+    q.awaitTermination()
 
 
 def current_table(spark: SparkSession, run: StreamRun, schema_like: DataFrame) -> DataFrame:

@@ -93,3 +93,15 @@ def test_upsert_target_keeps_two_slots_and_skips_replayed_batches(spark):
     KeyedUpsert(run.target, ["customer_id"], jobs.points_order(), jobs.POINTS_COLUMNS)(replay, last)
     assert _bag(jobs.current_table(spark, run, None)) == before
     assert dict((r[0], r[3]) for r in before)[7] == "3"
+
+
+def test_command_line_stream_over_landing_folder(spark, sf_dir):
+    from riskmart.__main__ import main
+    from riskmart.streaming.sinks import read_snapshot
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.read.parquet(f"{sf_dir}/points_changes.parquet").write.parquet(f"{landing}/points")
+    out, ck = f"{landing}/state", f"{landing}/ck"
+    main(["stream", "points-state", "--data", f"{landing}/points", "--out", out, "--checkpoint", ck])
+    expected = orders.latest_points_state(spark.read.parquet(f"{sf_dir}/points_changes.parquet"))
+    assert _bag(read_snapshot(spark, out).select(*jobs.POINTS_COLUMNS)) == _bag(expected.select(*jobs.POINTS_COLUMNS))
