@@ -303,7 +303,7 @@ def validator_mart(t: ValidatorMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     r = V.resolve_runs(t.runs)
     kind = F.coalesce(F.col("run"), F.lit(""))
     # Runs of the other kind get a key that matches nothing and is spread by run id.
-    orders = V._orders_by_value(t.orders).select(
+    orders = V.orders_by_value(t.orders).select(
         F.struct(F.lit(True).alias("o"), F.col("_order_value").alias("v")).alias("_order_key"), F.col("eshop_id").alias("_order_shop")
     )
     r = r.withColumn("_order_key", V.order_join_key(kind, V.order_value(F.col("order_id")), F.col("id"))).join(orders, "_order_key", "left")

@@ -18,6 +18,7 @@ from riskmart.functions.rules import (
     MIGRATION_MARKER,
     PAID,
     customer_type,
+    days_past_due,
     dpd_flags,
     fraud_grade,
     is_merchandise,
@@ -246,8 +247,6 @@ def order_delinquency(orders: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
     o = distinct_orders(orders).select(
         "id", "payment_state", read_date(F.col("due_date")).alias("due"), read_date(F.col("payment_date")).alias("paid")
     )
-    from riskmart.functions.rules import days_past_due
-
     dpd = days_past_due(F.col("due"), F.col("paid"), F.col("payment_state"), as_of)
     return o.select(
         F.col("id").alias("order_ID"),

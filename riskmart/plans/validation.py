@@ -56,6 +56,7 @@ def telco_score_of(attrs: Column) -> Column:
 
 
 def telco_score(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Per live order run and phone result: the operator score and whether one was given."""
     r = counted_runs(runs).select(F.col("id").alias("validator_set_result_id"), "order_key")
     v = phone_results(results).select("validator_set_result_id", telco_score_of(F.col("computed_attrs")).alias("telco_score"))
     return r.join(v, "validator_set_result_id").select(
@@ -78,6 +79,7 @@ def address_results(results: DataFrame) -> DataFrame:
 
 
 def geo_score(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Distinct address-risk results per order, each field under either JSON root."""
     r = counted_runs(runs).select(F.col("id").alias("validator_set_result_id"), "order_key")
     v = address_results(results).select("validator_set_result_id", J.parse(F.col("computed_attrs")).alias("_doc"))
     doc = F.col("_doc")
@@ -113,12 +115,14 @@ def validation_stages(runs: DataFrame) -> DataFrame:
 
 
 def stage_outcome_funnel(runs: DataFrame) -> DataFrame:
+    """Per validator-set slug and run state: runs and distinct orders concerned."""
     return runs.groupBy("validator_set_slug", "state").agg(
         F.count(F.lit(1)).alias("runs"), F.count_distinct(order_number(F.col("order_id"))).alias("orders")
     )
 
 
 def validator_failure_rates(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Per validator, configuration and month of the run: results, failures and errors."""
     months = runs.select(
         F.col("id").alias("validator_set_result_id"),
         F.trunc(F.to_date(read_timestamp(F.col("created_at"))), "month").alias("month"),
@@ -134,12 +138,16 @@ def validator_failure_rates(runs: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _orders_by_value(orders: DataFrame) -> DataFrame:
+def orders_by_value(orders: DataFrame) -> DataFrame:
+    """Distinct orders with ``_order_value``: the id as the exact decimal that order
+    references of validator runs are compared with."""
     o = distinct_orders(orders)
     return o.withColumn("_order_value", F.col("id").cast("decimal(38,10)"))
 
 
 def telco_coverage_by_shop(orders: DataFrame, runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Per shop: orders with a live approving run, and those of them whose approving runs got
+    a phone-operator score.  Runs are reduced to one row per order before meeting orders."""
     approving = counted_runs(runs).where(F.col("validator_set_slug").isin(APPROVING_STAGES)).select(
         F.col("id").alias("validator_set_result_id"), order_value(F.col("order_id")).alias("_order_value")
     )
@@ -152,13 +160,15 @@ def telco_coverage_by_shop(orders: DataFrame, runs: DataFrame, results: DataFram
     per_order = approving.join(scored_runs, "validator_set_result_id", "left").groupBy("_order_value").agg(
         F.max(F.coalesce(F.col("_scored"), F.lit(False))).alias("_scored")
     )
-    o = _orders_by_value(orders).where(F.col("eshop_id").isNotNull() & (F.col("eshop_id") != INTERNAL_SHOP))
+    o = orders_by_value(orders).where(F.col("eshop_id").isNotNull() & (F.col("eshop_id") != INTERNAL_SHOP))
     return o.join(per_order, "_order_value").groupBy("eshop_id").agg(
         F.count(F.lit(1)).alias("approved_orders"), F.count_if(F.col("_scored")).alias("scored_orders")
     )
 
 
 def geo_segment_risk(orders: DataFrame, runs: DataFrame, results: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
+    """Per address-risk segment: orders carrying it and those 30+ days past due; (order,
+    segment) pairs are made distinct before they meet the orders."""
     r = runs.where(
         order_value(F.col("order_id")).isNotNull() & F.col("state").isNotNull() & (F.col("state") != CANCELLED_RUN_STATE)
     ).select(F.col("id").alias("validator_set_result_id"), order_value(F.col("order_id")).alias("_order_value"))
@@ -166,7 +176,7 @@ def geo_segment_risk(orders: DataFrame, runs: DataFrame, results: DataFrame, as_
         "validator_set_result_id", _geo_field(J.parse(F.col("computed_attrs")), "geo_segmentation", J.string).alias("geo_segment")
     ).where(F.col("geo_segment").isNotNull())
     seg = r.join(v, "validator_set_result_id").select("_order_value", "geo_segment").distinct()
-    o = _orders_by_value(orders).select("_order_value", (dpd_column(as_of) >= 30).alias("_late"))
+    o = orders_by_value(orders).select("_order_value", (dpd_column(as_of) >= 30).alias("_late"))
     return seg.join(o, "_order_value").groupBy("geo_segment").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("_late")).alias("dpd30_orders")
     )
@@ -194,7 +204,7 @@ def validator_audit(runs: DataFrame, results: DataFrame, orders: DataFrame, shop
     classified as order or precheck run, with the shop of an order run's order."""
     r = resolve_runs(runs)
     r = r.withColumn("_key", order_join_key(F.coalesce(F.col("run"), F.lit("")), order_value(F.col("order_id")), F.col("id")))
-    o = _orders_by_value(orders).select(
+    o = orders_by_value(orders).select(
         F.struct(F.lit(True).alias("o"), F.col("_order_value").alias("v")).alias("_key"), F.col("eshop_id").alias("_eshop_id")
     )
     s = shops.select(F.col("id").alias("_eshop_id"), F.col("name").alias("eshop_name"))
