@@ -182,6 +182,7 @@ def card_cleaning(credit: DataFrame) -> DataFrame:
 
 
 def transaction_profile(debit: DataFrame, trn: DataFrame) -> DataFrame:
+    """Per debit card: transaction counts and amounts in total and per channel, 0 when none."""
     cards = debit.where(F.col("CARD_NUM").isNotNull()).select("CARD_NUM").distinct()
     return cards.join(card_transactions(trn), "CARD_NUM", "left").select("CARD_NUM", *profile_columns())
 
@@ -199,6 +200,7 @@ def inactive_cards(debit: DataFrame, credit: DataFrame, trn: DataFrame, balances
 
 
 def trn_percentile_ranks(debit: DataFrame, credit: DataFrame, trn: DataFrame, balances: DataFrame | None = None) -> DataFrame:
+    """Per card: exact percentile ranks of its transaction count and amount among all cards."""
     cards = all_card_measures(debit, credit, trn, balances).select("CARD_NUM", "n", "a")
     # One row per card feeds four branches (two histograms, two join-backs): materialize it
     # once in the checkpoint folder rather than re-aggregating the transactions four times.
@@ -210,6 +212,8 @@ def trn_percentile_ranks(debit: DataFrame, credit: DataFrame, trn: DataFrame, ba
 
 
 def party_holdings(debit: DataFrame, credit: DataFrame) -> DataFrame:
+    """Per party: distinct cards, card classes, and debit and credit cards held.  Rows are
+    made distinct on (party, card, class) first, so the distinct counts work on few rows."""
     rows = (
         debit.select("UNI_PT_KEY", "CARD_NUM", "CARD_CLASS_CODE")
         .unionByName(credit.select("UNI_PT_KEY", "CARD_NUM", "CARD_CLASS_CODE"))
@@ -226,15 +230,18 @@ def party_holdings(debit: DataFrame, credit: DataFrame) -> DataFrame:
 
 
 def card_waves(debit: DataFrame, credit: DataFrame) -> DataFrame:
+    """Every card (debit row wins) with its party, segment and replacement wave."""
     cards = all_cards(debit, credit, ["CARD_NUM", "UNI_PT_KEY", "CARD_SEGMENT", "CARD_EXPIRY_DATE"])
     return cards.select("CARD_NUM", "UNI_PT_KEY", "CARD_SEGMENT", expiry_wave(F.col("CARD_SEGMENT"), F.col("CARD_EXPIRY_DATE")).alias("WAVE"))
 
 
 def expiry_waves(debit: DataFrame, credit: DataFrame) -> DataFrame:
+    """Per card: its replacement wave, 1 to 5 by expiry for eligible segments, else 0."""
     return card_waves(debit, credit).select("CARD_NUM", "UNI_PT_KEY", "WAVE")
 
 
 def party_wave_count(debit: DataFrame, credit: DataFrame) -> DataFrame:
+    """Per party: how many different waves its cards fall into, wave 0 included."""
     return (
         card_waves(debit, credit)
         .where(F.col("UNI_PT_KEY").isNotNull())
@@ -244,15 +251,18 @@ def party_wave_count(debit: DataFrame, credit: DataFrame) -> DataFrame:
 
 
 def wave_segment_summary(debit: DataFrame, credit: DataFrame) -> DataFrame:
+    """Cards per replacement wave and card segment, for reissue planning."""
     return card_waves(debit, credit).groupBy("WAVE", "CARD_SEGMENT").agg(F.count(F.lit(1)).alias("cards"))
 
 
 def transaction_bands(debit: DataFrame, credit: DataFrame, trn: DataFrame) -> DataFrame:
+    """Per card: total transaction count and its activity band."""
     cards = all_card_measures(debit, credit, trn, None)
     return cards.select("CARD_NUM", F.col("n").alias("TOTAL_TRN_COUNT"), transaction_band(F.col("n")).alias("TRN_BINS"))
 
 
 def balance_bands(debit: DataFrame, credit: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per card: truncated current-account balance (0 for credit cards) and its band."""
     d = distinct_cards(debit, ["CARD_NUM", "PRIMARY_ACCOUNT"])
     bal = current_balance_per_account(balances).select(F.col("SRC_ID").alias("PRIMARY_ACCOUNT"), "CA_BAL")
     d = d.join(bal, "PRIMARY_ACCOUNT", "left").select(
@@ -264,6 +274,7 @@ def balance_bands(debit: DataFrame, credit: DataFrame, balances: DataFrame) -> D
 
 
 def band_matrix(debit: DataFrame, trn: DataFrame, balances: DataFrame) -> DataFrame:
+    """Debit cards per (activity band, balance band) pair."""
     cards = debit_card_measures(debit, trn, balances)
     return (
         cards.select(transaction_band(F.col("n")).alias("TRN_BINS"), balance_band(F.col("b")).alias("CA_BAL_BINS"))
