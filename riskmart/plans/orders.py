@@ -86,6 +86,7 @@ def order_intake(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ------------------------------------------------------------------ order attributes
 
 def order_shop_profile(orders: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per order outside the internal shop: customer, customer type and shop name."""
     o = external_orders(orders)
     s = shops.select(F.col("id").alias("eshop_id"), F.col("name").alias("eshop_name"))
     return o.join(s, "eshop_id", "left").select(
@@ -111,6 +112,7 @@ def calendar_columns(created_at: Column) -> list[Column]:
 
 
 def order_calendar(orders: DataFrame) -> DataFrame:
+    """Per order: creation date, year, month, ISO week, day name and hour."""
     o = distinct_orders(orders)
     return o.select(F.col("id").alias("order_ID"), "created_at", *calendar_columns(F.col("created_at")))
 
@@ -176,6 +178,7 @@ def category_level_columns(tree: Column, prefix: str = "cat_", depth: int = 5) -
 
 
 def category_levels(goods: DataFrame) -> DataFrame:
+    """Per order line: the five levels of its category tree."""
     return goods.select("id", "order_id", *category_level_columns(F.col("category_tree")))
 
 
@@ -219,6 +222,7 @@ def score_feature_columns(credit_doc: Column, fraud_doc: Column) -> list[Column]
 
 
 def score_features(bonuses: DataFrame) -> DataFrame:
+    """Per score record: twenty typed features of the credit and fraud documents."""
     # Parse each document once in its own projection; the feature reads share it.
     parsed = bonuses.select(
         "customer_id", "credit_score", "category_slug", "fraud_score",
@@ -234,6 +238,7 @@ def score_features(bonuses: DataFrame) -> DataFrame:
 
 
 def fraud_rating(bonuses: DataFrame) -> DataFrame:
+    """Per score record: the fraud probability as given and its grade A-D."""
     return bonuses.select("customer_id", F.col("fraud_score").alias("fraud_PD"), fraud_grade(F.col("fraud_score")).alias("fraud_rating"))
 
 
@@ -244,6 +249,7 @@ def dpd_column(as_of: str) -> Column:
 
 
 def order_delinquency(orders: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
+    """Per order: days past due at the run date and the seven cumulative flags."""
     o = distinct_orders(orders).select(
         "id", "payment_state", read_date(F.col("due_date")).alias("due"), read_date(F.col("payment_date")).alias("paid")
     )
@@ -258,6 +264,7 @@ def order_delinquency(orders: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
 
 
 def delinquency_by_shop(orders: DataFrame, shops: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
+    """Per shop: orders, and those at least 1, 30 and 90 days past due at the run date."""
     o = external_orders(orders).select("eshop_id", dpd_column(as_of).alias("dpd"))
     agg = o.groupBy("eshop_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -268,6 +275,7 @@ def delinquency_by_shop(orders: DataFrame, shops: DataFrame, as_of: str = RUN_DA
 
 
 def shop_delinquency_trend(orders: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
+    """Per shop and order month: orders and the share at least 30 days past due."""
     o = external_orders(orders).select("eshop_id", month_of(created()).alias("month"), dpd_column(as_of).alias("dpd"))
     agg = o.where(F.col("month").isNotNull()).groupBy("eshop_id", "month").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("dpd") >= 30).alias("dpd30_orders")
@@ -339,6 +347,7 @@ def points_asof_order(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def latest_points_state(changes: DataFrame) -> DataFrame:
+    """Per customer: the highest-id points change (one partial aggregate, no sort)."""
     latest = last_by(
         changes.where(F.col("customer_id").isNotNull()), ["customer_id"], [F.col("id")],
         ["id", "created_at", "points", "price_limit", "available_limit"],
@@ -347,6 +356,7 @@ def latest_points_state(changes: DataFrame) -> DataFrame:
 
 
 def migrated_customers(changes: DataFrame) -> DataFrame:
+    """Customers whose points log carries the exact migration marker."""
     return (
         changes.where((F.col("description") == MIGRATION_MARKER) & F.col("customer_id").isNotNull())
         .select("customer_id").distinct()
@@ -355,6 +365,7 @@ def migrated_customers(changes: DataFrame) -> DataFrame:
 
 
 def customer_exposure(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per customer: orders, unpaid debt and the limits of the latest points change."""
     o = distinct_orders(orders).where(F.col("customer_id").isNotNull())
     debt = read_number(F.col("debt"), "decimal(18,2)")
     per_customer = o.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
@@ -370,6 +381,7 @@ def customer_exposure(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def goods_category_sales(goods: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per top-level category and order month: merchandise lines and their summed price."""
     lines = goods.where(is_merchandise(F.col("code"))).select(
         "order_id",
         F.regexp_replace(F.split_part(F.col("category_tree"), F.lit(","), F.lit(1)), r"[{}]", "").alias("category"),
