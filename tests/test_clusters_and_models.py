@@ -78,3 +78,17 @@ def test_long_chain_settles(spark):
         rows.append((2 * i + 1, ids[i + 1], f"link{i}@x.test", None))
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in shared_contact_clusters(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()}
     assert set(got.values()) == {(1000, 301)}
+
+
+def test_card_segments_cover_every_card(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    seg = models.card_activity_segments_from(spark, sf_dir)
+    cards = (spark.read.parquet(f"{sf_dir}/debit_cards.parquet").select("CARD_NUM")
+             .unionByName(spark.read.parquet(f"{sf_dir}/credit_cards.parquet").select("CARD_NUM"))
+             .where("CARD_NUM is not null").distinct().count())
+    assert seg.count() == seg.select("CARD_NUM").distinct().count() == cards
+    sizes = {r.segment: r["count"] for r in seg.groupBy("segment").count().collect()}
+    assert set(sizes) <= set(range(6)) and len(sizes) >= 3
+    means = seg.groupBy("segment").agg(F.avg("log_trn").alias("m")).collect()
+    assert max(r.m for r in means) - min(r.m for r in means) > 0.5
