@@ -34,7 +34,6 @@ def asof_latest(
     Probes with a NULL key or time get NULL reference columns; references with a NULL key or
     time are never chosen.  ``ref_tiebreak`` must be non-null in ``refs``.
     """
-    n = partitions or int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     payload = F.struct(*[F.col(c) for c in ref_cols])
     # A reference at exactly the probe's time counts, so references sort first (kind 0).
     r = refs.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
@@ -49,14 +48,12 @@ def asof_latest(
         F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"),
     )
     stacked = r.unionByName(p)
-    # Materialized once: the scan and the carry-in summary must see the same ranges.
+    # Materialized once: the scan and the carry-in summary must see the same ranges.  Without
+    # an explicit count, adaptive execution sizes the ranges, merging only adjacent ones.
     checkpoint_root(probes.sparkSession)
-    ranged = (
-        stacked.repartitionByRange(n, "_k", "_t", "_kind", "_tb")
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
     order = ["_k", "_t", "_kind", "_tb"]
+    by_range = stacked.repartitionByRange(partitions, *order) if partitions else stacked.repartitionByRange(*order)
+    ranged = by_range.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     # Latest reference so far inside the range, as a struct that orders by (key, time, tiebreak).
     ref_key = F.when(F.col("_kind") == 0, F.struct("_k", "_t", "_tb", "_ref"))
     in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

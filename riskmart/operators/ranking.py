@@ -34,9 +34,11 @@ def _half_even_ratio(num: Column, den: Column, digits: int) -> Column:
 def value_ranks(df: DataFrame, value: str, digits: int = 1, partitions: int | None = None) -> DataFrame:
     """One row per distinct non-null ``value``: (value, pct_rank)."""
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
-    ranged = hist.repartitionByRange(n, value).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution sizes the ranges; it only merges adjacent
+    # ranges, so they stay in value order.
+    by_range = hist.repartitionByRange(partitions, value) if partitions else hist.repartitionByRange(value)
+    ranged = by_range.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     totals = ranged.groupBy("_range").agg(F.sum("_ties").alias("_range_rows"))
     offsets = totals.select(
         "_range",

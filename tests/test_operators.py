@@ -3,6 +3,8 @@
 import random
 from fractions import Fraction
 
+import pytest
+
 from riskmart.operators.asof import asof_latest
 from riskmart.operators.ranking import percentile_rank
 
@@ -40,7 +42,8 @@ def test_percentile_rank_matches_brute_force(spark):
             assert got[i] == _half_even(Fraction(2 * below + ties + 1, 2 * n)), (i, v)
 
 
-def test_asof_latest_matches_brute_force(spark):
+@pytest.mark.parametrize("partitions", [11, None])
+def test_asof_latest_matches_brute_force(spark, partitions):
     rnd = random.Random(5)
     refs, probes = [], []
     for rid in range(3000):
@@ -53,7 +56,7 @@ def test_asof_latest_matches_brute_force(spark):
         probes.append((pid, key, None if rnd.random() < 0.02 else rnd.randint(0, 500)))
     r = spark.createDataFrame(refs, "k bigint, t bigint, rid bigint, val string")
     p = spark.createDataFrame(probes, "pid bigint, k bigint, t bigint")
-    got = {row.pid: row.rid for row in asof_latest(p, r, "k", "t", "rid", ["rid", "val"], ["pid", "k", "t"], partitions=11).collect()}
+    got = {row.pid: row.rid for row in asof_latest(p, r, "k", "t", "rid", ["rid", "val"], ["pid", "k", "t"], partitions=partitions).collect()}
     assert len(got) == len(probes)
     for pid, k, t in probes:
         cands = [(rt, rid) for rk, rt, rid, _ in refs if k is not None and t is not None and rk == k and rt is not None and rt <= t]
