@@ -212,9 +212,10 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     """The wide pay-later order table, one row per order and combination of fanned-out facts,
     for orders of every shop except the internal one (orders without a shop are left out).
 
-    The order table is deduplicated once.  Joins are grouped by key -- customer, customer and
-    day, fingerprint, order -- so the wide rows are re-partitioned once per key, and the sides
-    that can fan out (scores, phone scores, address scores, stage outcomes) join last.
+    The order table is deduplicated once.  Sides keyed by customer, by customer and day and by
+    fingerprint are joined to a narrow projection of order keys; the wide order rows then take
+    every side in joins on the order id, and the sides that can fan out (scores, phone scores,
+    address scores, stage outcomes) join last.
     Codebooks and shops are small dimension tables that the planner broadcasts by size.
     """
     o = O.distinct_orders(t.orders).where(F.col("eshop_id") != O.INTERNAL_SHOP)
@@ -243,17 +244,18 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     geo = V.geo_score(t.runs, t.results).withColumnRenamed("order_id", "order_ID")
     stages = stage_outcomes(t.runs, t.run_states).withColumnRenamed("order_id", "order_ID")
 
-    mart = base.join(shops, "eshop_id", "left")
-    # Customer-keyed sides.
-    mart = mart.join(migrated, "cust_ID", "left").join(history, "cust_ID", "left")
-    mart = _join_or_null(mart, _customer_side(t.customers), "cust_ID", IDENTITY_COLUMNS)
-    mart = mart.join(scores, "cust_ID", "left")
-    # Customer and day: the points change of the order's calendar day.
-    mart = mart.withColumn("_day", F.col("created_date")).join(
-        daily_points.withColumnRenamed("day", "_day"), ["cust_ID", "_day"], "left"
-    ).drop("_day")
-    # Device fingerprint.
-    mart = _join_or_null(mart, _fingerprint_side(t.fingerprints, t.fingerprint_data), "_fp", FINGERPRINT_COLUMNS).drop("_fp")
+    # Customer-, day- and fingerprint-keyed sides meet a narrow key projection of the orders;
+    # the wide order rows, already partitioned by order id after deduplication, then take all
+    # per-order facts in order-keyed joins, so they are shuffled once rather than once per key.
+    keys = base.select("order_ID", "cust_ID", F.col("created_date").alias("_day"), "_fp")
+    facts = keys.join(migrated, "cust_ID", "left").join(history, "cust_ID", "left")
+    facts = _join_or_null(facts, _customer_side(t.customers), "cust_ID", IDENTITY_COLUMNS)
+    facts = facts.join(scores, "cust_ID", "left")
+    facts = facts.join(daily_points.withColumnRenamed("day", "_day"), ["cust_ID", "_day"], "left")
+    facts = _join_or_null(facts, _fingerprint_side(t.fingerprints, t.fingerprint_data), "_fp", FINGERPRINT_COLUMNS)
+    facts = facts.drop("cust_ID", "_day", "_fp")
+
+    mart = base.drop("_fp").join(shops, "eshop_id", "left")
     # Codebooks.
     if t.order_states is not None:
         mart = mart.join(t.order_states.select("state", F.col("Finished").alias("finished"), F.col("state_desc_EN").alias("state_desc")), "state", "left")
@@ -265,6 +267,7 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     # Order-keyed sides, the fanning-out ones last.
     mart = mart.join(items, "order_ID", "left")
     mart = _join_or_null(mart, _address_side(t.addresses), "order_ID", ADDRESS_COLUMNS)
+    mart = mart.join(facts, "order_ID", "left")
     mart = mart.join(telco, "order_ID", "left").join(geo, "order_ID", "left").join(stages, "order_ID", "left")
     due, paid = read_date(F.col("due_date")), read_date(F.col("payment_date"))
     mart = mart.withColumn("rep_date", F.lit(_dt.date.fromisoformat(as_of))).withColumn(
