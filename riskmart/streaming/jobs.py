@@ -50,6 +50,29 @@ def order_intake_counts(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["id"]).groupBy("eshop_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("orders"))
 
 
+class TelcoBatchUpsert:
+    """foreachBatch sink for phone results: joins each batch to the runs it refers to and
+    upserts the per-order scores.
+
+    Only the id range of the batch's runs is read from the runs table; that filter reaches the
+    Parquet scan, whose row-group statistics skip the rest (run ids grow with time of
+    recording), so a batch does not scan the whole runs table.
+    """
+
+    def __init__(self, target: str, runs: DataFrame):
+        self.runs = runs
+        self.sink = KeyedUpsert(target, ["order_id"], telco_order(), TELCO_COLUMNS)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        phone = phone_results(batch)
+        bounds = phone.agg(F.min("validator_set_result_id").alias("lo"), F.max("validator_set_result_id").alias("hi")).first()
+        if bounds["lo"] is None:
+            self.sink(telco_candidates(phone, self.runs.limit(0)), batch_id)
+            return
+        runs = self.runs.where(F.col("id").between(bounds["lo"], bounds["hi"]))
+        self.sink(telco_candidates(phone, runs), batch_id)
+
+
 def telco_candidates(results: DataFrame, runs: DataFrame) -> DataFrame:
     """Qualifying (run, phone result) pairs with their score; ``runs`` is a static table."""
     r = counted_runs(runs).select(F.col("id").alias("validator_set_result_id"), F.col("order_key").alias("order_id"))
@@ -113,7 +136,7 @@ def run_landing_stream(spark: SparkSession, job: str, landing: str, target: str,
     elif job == "telco-scores":
         if not runs_table:
             raise ValueError("telco-scores needs the validator runs table")
-        q = start_upserts(telco_candidates(rows, spark.read.parquet(runs_table)), run, ["order_id"], telco_order(), TELCO_COLUMNS, trigger_once)
+        q = start_telco_upserts(rows, spark.read.parquet(runs_table), run, trigger_once)
     elif job == "points-state":
         q = start_upserts(points_changes_rows(rows), run, ["customer_id"], points_order(), POINTS_COLUMNS, trigger_once)
     else:
@@ -145,11 +168,16 @@ def order_intake_stream_from(spark: SparkSession, d: str) -> DataFrame:
     return _run_counts(spark, d, "eshop_orders", order_intake_counts, "order_intake_counts")
 
 
+def start_telco_upserts(results_stream: DataFrame, runs: DataFrame, run: StreamRun, trigger_once: bool = True, interval: str = "1 minute"):
+    """Start the phone-score upsert stream over a stream of validator results."""
+    w = results_stream.writeStream.outputMode("append").foreachBatch(TelcoBatchUpsert(run.target, runs)).option("checkpointLocation", run.checkpoint)
+    return _trigger(w, trigger_once, interval).start()
+
+
 def telco_score_upsert_stream_from(spark: SparkSession, d: str) -> DataFrame:
     runs = spark.read.parquet(f"{d}/validator_runs.parquet")
     run = new_run(spark, "telco_score_upserts")
-    stream = telco_candidates(table_stream(spark, d, "validator_results"), runs)
-    start_upserts(stream, run, ["order_id"], telco_order(), TELCO_COLUMNS).awaitTermination()
+    start_telco_upserts(table_stream(spark, d, "validator_results"), runs, run).awaitTermination()
     empty = telco_candidates(spark.read.parquet(f"{d}/validator_results.parquet"), runs).limit(0)
     return current_table(spark, run, empty).select(*TELCO_COLUMNS)
 

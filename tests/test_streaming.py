@@ -105,3 +105,18 @@ def test_command_line_stream_over_landing_folder(spark, sf_dir):
     main(["stream", "points-state", "--data", f"{landing}/points", "--out", out, "--checkpoint", ck])
     expected = orders.latest_points_state(spark.read.parquet(f"{sf_dir}/points_changes.parquet"))
     assert _bag(read_snapshot(spark, out).select(*jobs.POINTS_COLUMNS)) == _bag(expected.select(*jobs.POINTS_COLUMNS))
+
+
+def test_telco_upserts_across_restart_equal_one_shot(spark, sf_dir):
+    results = spark.read.parquet(f"{sf_dir}/validator_results.parquet")
+    runs = spark.read.parquet(f"{sf_dir}/validator_runs.parquet")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    folder = f"{landing}/results"
+    first, second = results.where("validator_set_result_id % 2 = 0"), results.where("validator_set_result_id % 2 = 1")
+    first.write.parquet(f"{folder}/b1")
+    run = jobs.StreamRun(target=f"{landing}/_out/table", checkpoint=f"{landing}/_out/ck")
+    jobs.start_telco_upserts(table_stream(spark, f"{folder}/*", schema=results.schema), runs, run).awaitTermination()
+    second.write.parquet(f"{folder}/b2")
+    jobs.start_telco_upserts(table_stream(spark, f"{folder}/*", schema=results.schema), runs, run).awaitTermination()
+    got = jobs.current_table(spark, run, None).select(*jobs.TELCO_COLUMNS)
+    assert _bag(got) == _bag(jobs.telco_score_upsert_stream_from(spark, sf_dir))
