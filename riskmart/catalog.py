@@ -63,6 +63,7 @@ QUERIES = {
     "telco_score_upsert_stream": jobs.telco_score_upsert_stream_from,
     "points_state_upsert_stream": jobs.points_state_upsert_stream_from,
     "shared_contact_clusters": clusters.shared_contact_clusters_from,
+    "fraud_ring_report": clusters.fraud_ring_report_from,
     "default_risk_model": models.default_risk_model_from,
     "card_activity_segments": models.card_activity_segments_from,
 }

@@ -92,3 +92,45 @@ def test_card_segments_cover_every_card(spark, sf_dir):
     assert set(sizes) <= set(range(6)) and len(sizes) >= 3
     means = seg.groupBy("segment").agg(F.avg("log_trn").alias("m")).collect()
     assert max(r.m for r in means) - min(r.m for r in means) > 0.5
+
+
+def test_fraud_ring_report_matches_brute_force(spark, sf_dir):
+    import datetime as dt
+    import re
+    from decimal import Decimal
+
+    from riskmart.plans.clusters import fraud_ring_report
+
+    orders = read_table(spark, sf_dir, "eshop_orders")
+    nodes = {r.customer_id for r in orders.select("customer_id").distinct().collect() if r.customer_id is not None}
+    keys = [(r.customer_id, r.key) for r in contact_keys(orders).collect()]
+    comp = _union_find(nodes, keys)
+    seen, per = set(), collections.defaultdict(lambda: [0, None, 0, set()])
+
+    def day(t):
+        try:
+            return dt.date.fromisoformat(t) if t and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t) else None
+        except ValueError:
+            return None
+
+    for r in orders.collect():
+        if r.id in seen or r.customer_id is None:
+            continue
+        seen.add(r.id)
+        cid, size = comp[r.customer_id]
+        if size < 2:
+            continue
+        acc = per[cid]
+        acc[0] += 1
+        if r.payment_state != "2" and r.debt is not None and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", r.debt):
+            acc[1] = (acc[1] or Decimal(0)) + Decimal(r.debt).quantize(Decimal("0.01"))
+        due = day(r.due_date)
+        end = day(r.payment_date) if r.payment_state == "2" else dt.date(2026, 1, 15)
+        if due is not None and end is not None and max((end - due).days, 0) >= 30:
+            acc[2] += 1
+        if r.eshop_id is not None:
+            acc[3].add(r.eshop_id)
+    sizes = collections.Counter(c for c, s in comp.values() if s > 1)
+    expected = {c: (sizes[c], per[c][0], len(per[c][3]), per[c][1], per[c][2]) for c in sizes}
+    got = {r.cluster_id: (r.customers, r.orders, r.shops, r.open_debt, r.dpd30_orders) for r in fraud_ring_report(orders).collect()}
+    assert got == expected

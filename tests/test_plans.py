@@ -6,7 +6,7 @@ from riskmart.catalog import QUERIES
 
 # Jobs that execute while being built (streams write, models train, clusters iterate).
 EXECUTING = {"validator_run_stream_counts", "order_intake_stream", "telco_score_upsert_stream", "points_state_upsert_stream",
-             "shared_contact_clusters", "default_risk_model", "card_activity_segments"}
+             "shared_contact_clusters", "fraud_ring_report", "default_risk_model", "card_activity_segments"}
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"]
 
 
