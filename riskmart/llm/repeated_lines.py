@@ -21,6 +21,7 @@ PIECE = 1 << 16
 #: Largest filter, 32 MB.  Over more lines it fills up, and more lines go to the exact count.
 MOST_BITS = 1 << 28
 PROBES = 3
+SALTS = 16
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -120,7 +121,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
 
     lines = stored(map_slices(docs.where("doc_id is not null and text is not null"), "doc_id long, line binary", suspects).distinct(), work_folder(spark, "repeated_lines"))
     repeated = lines.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs).drop("n")
-    drops = lines.join(repeated, "line").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_list("line").alias("_drops"))
+    # A line that very many documents hold is looked up in several tasks.
+    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    drops = lines.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(repeated, ["line", "_salt"]).where("doc_id < keeper").groupBy("doc_id").agg(F.collect_list("line").alias("_drops"))
 
     def cut():
         def work(part):
