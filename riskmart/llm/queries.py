@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import byte_pairs, languages, repeated_lines, shards, token_counts
+from riskmart.llm import benchmark_leaks, byte_pairs, fingerprints, languages, repeated_lines, shards, token_counts
 from riskmart.sources.tables import read_table
 
 
@@ -52,3 +52,14 @@ def languages_from(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.fit_languages(docs.where(_fold(4) != 2))
     found = languages.identify_languages(docs, model)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def fingerprints_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced copy, to see how edits show."""
+    found = fingerprints.fingerprint_edits(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_chars", _sha256("edited").alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next", "n_shingles")
+
+
+def benchmark_leaks_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item."""
+    return benchmark_leaks.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
