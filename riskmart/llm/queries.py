@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import benchmark_leaks, byte_pairs, fingerprints, languages, repeated_lines, shards, token_counts
+from riskmart.llm import benchmark_leaks, byte_pairs, fingerprints, languages, repeated_lines, shards, similar_documents, token_counts
 from riskmart.sources.tables import read_table
 
 
@@ -63,3 +63,8 @@ def fingerprints_from(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the item."""
     return benchmark_leaks.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_documents_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, named by its smallest id."""
+    return similar_documents.similar_documents(read_table(spark, data_dir, "documents"))
