@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import benchmark_leaks, byte_pairs, fingerprints, languages, repeated_lines, shards, similar_documents, token_counts
+from riskmart.llm import benchmark_leaks, byte_pairs, fingerprints, languages, repeated_lines, shards, similar_documents, token_counts, toxicity
 from riskmart.sources.tables import read_table
 
 
@@ -68,3 +68,11 @@ def benchmark_leaks_from(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, named by its smallest id."""
     return similar_documents.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four of five folds of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents")
+    texts, labels = toxicity.labelled_sample(docs.where(_fold(5) != 0), read_table(spark, data_dir, "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(texts, labels))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
