@@ -76,6 +76,15 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of 1,024 bins, as 16 numbers of 64 bits.
+
+    Two sets differ in at least as many shingles as their parities do.
+    """
+    odd = np.bincount((shingles & np.uint64(1023)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _entries_of(texts: list) -> np.ndarray:
     """All signatures of the different sets in a slice of texts."""
     found: dict[int, np.ndarray] = {}
@@ -208,13 +217,13 @@ def similar_documents(docs: DataFrame, per_cent: int = 75) -> DataFrame:
         def run(part):
             sets = [shingle_set(t) for t in part.column("text").to_pylist()]
             # The set's own id: a doc_id may stand for several texts.
-            return {"owner": [set_id(s) if len(s) else None for s in sets], "shingles": [s.view(np.int64) for s in sets]}
+            return {"owner": [set_id(s) if len(s) else None for s in sets], "shingles": [s.view(np.int64) for s in sets], "parities": list(map(parities, sets))}
 
         return run
 
     one_each = members.where("owner is not null and doc_id is not null").groupBy("owner").agg(F.min("doc_id").alias("doc_id"))
     wanted = one_each.join(nodes, "owner").hint("shuffle_hash")
-    sets = stored(map_slices(texts.join(wanted, "doc_id"), "owner long, shingles array<long>", shingles).dropDuplicates(["owner"]), f"{work}/sets")
+    sets = stored(map_slices(texts.join(wanted, "doc_id"), "owner long, shingles array<long>, parities array<long>", shingles).dropDuplicates(["owner"]), f"{work}/sets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) with whether they are linked."""
@@ -226,23 +235,26 @@ def similar_documents(docs: DataFrame, per_cent: int = 75) -> DataFrame:
         links = tested.where("linked")
         return connected_components(nodes.withColumnRenamed("owner", "node"), links.select(F.col("a").alias("node"), F.col("a").alias("key")).union(links.select(F.col("b"), F.col("a"))))
 
-    # First every set meets one leader of each signature; that joins large groups of near copies.
-    lead = found.groupBy("signature").agg(F.min("owner").alias("a"))
-    tested = verified(found.join(lead, "signature").where("a <> owner").select("a", F.col("owner").alias("b")).distinct(), "tested_0")
+    # First every set meets one leader of each signature, which joins large groups of near copies.
+    # The set with the most shared signatures leads: among edited copies that is the least edited.
+    central = found.groupBy("owner").agg(F.count("*").alias("_shares"))
+    lead = found.join(central, "owner").groupBy("signature").agg(F.max_by("owner", F.struct("_shares", "owner")).alias("a"))
+    tested = verified(found.join(lead, "signature").where("a <> owner").select("a", F.col("owner").alias("b")).distinct(), "tested")
     component = labels(tested)
-    for k in (1, 2):  # then another one, for those outside the leader's component; then all the rest
-        placed = found.join(component.withColumnRenamed("node", "owner"), "owner")
-        apart = placed.groupBy("signature").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("signature", "_low")
-        open_ = stored(placed.join(apart, "signature"), f"{work}/open_{k}")
-        if open_.isEmpty():
-            break
-        other = open_.select("signature", F.col("owner").alias("_o"), F.col("component").alias("_c"))
-        if k == 1:
-            other = open_.groupBy("signature").agg(F.min_by(F.struct("owner", "component"), F.xxhash64("owner")).alias("_s")).select("signature", F.col("_s.owner").alias("_o"), F.col("_s.component").alias("_c"))
-        pairs = open_.join(other, "signature").where("component <> _c" if k == 1 else "component < _c")
-        pairs = pairs.select(F.least("owner", "_o").alias("a"), F.greatest("owner", "_o").alias("b")).distinct().join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        tested = tested.unionByName(verified(pairs, f"tested_{k}"))
-        component = labels(tested)
+
+    # Sets with a common signature have met the same leader.  Those still apart are compared with
+    # each other, unless their sizes or parities show that they differ in too much.
+    placed = tested.select("a", F.col("b").alias("owner")).join(component.withColumnRenamed("node", "owner"), "owner")
+    split = placed.groupBy("a").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("a")
+    apart = stored(placed.join(split, "a").join(sets.select("owner", F.size("shingles").alias("n"), "parities"), "owner"), f"{work}/apart")
+    x, y = apart.alias("x"), apart.alias("y")
+    differ = F.aggregate(F.zip_with("x.parities", "y.parities", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, n: s + n)
+    most = (100 - per_cent) * (F.col("x.n") + F.col("y.n"))
+    near = (F.col("x.a") == F.col("y.a")) & (F.col("x.component") < F.col("y.component")) & ((100 + per_cent) * F.abs(F.col("x.n") - F.col("y.n")) <= most) & ((100 + per_cent) * differ <= most)
+    pairs = x.join(y, near).select(F.least("x.owner", "y.owner").alias("a"), F.greatest("x.owner", "y.owner").alias("b")).distinct()
+    more = verified(pairs, "tested_apart")
+    if not more.where("linked").isEmpty():
+        component = labels(tested.unionByName(more))
 
     lowest = one_each.join(component.withColumnRenamed("node", "owner"), "owner", "left").withColumn("component", F.coalesce("component", "owner"))
     first = lowest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
