@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.texts import id_and_text, map_slices
+from riskmart.llm.texts import carried, id_and_text, map_slices
 
 BINS = 1 << 14
 STEPS = 12
@@ -103,19 +103,22 @@ def shares(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return out
 
 
-def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], carry: str | None = None) -> DataFrame:
     """doc_id, lang_pred, score and languages (those in the text, largest share first) of every row.
 
     ``score`` is the share of ``lang_pred``.  A null text, one without letters, or a model
     without languages gives ``und``, score 0 and no languages; equal shares go by name.
+    The column named by ``carry`` comes along unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    more = [carry] if carry else []
+
     def start():
         langs, chances = shared.value
 
         def work(part):
-            out = {"doc_id": part.column("doc_id"), "lang_pred": [], "score": [], "languages": []}
+            out = {c: part.column(c) for c in ["doc_id", *more]} | {"lang_pred": [], "score": [], "languages": []}
             for text in part.column("text").to_pylist():
                 counts = trigram_counts(text) if langs else None
                 share = np.zeros(1) if counts is None else shares(counts, chances)
@@ -127,4 +130,4 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
 
         return work
 
-    return map_slices(id_and_text(docs), "doc_id long, lang_pred string, score double, languages array<string>", start)
+    return map_slices(id_and_text(docs, *more), "doc_id long, lang_pred string, score double, languages array<string>" + carried(docs, carry), start)

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.texts import map_slices, stored, work_folder
+from riskmart.llm.texts import carried, map_slices, stored, work_folder
 
 BLANKS = b" \t\n\x0b\x0c\r"
 PIECE = 1 << 16
@@ -90,17 +90,18 @@ def seen_again(docs: DataFrame, min_chars: int) -> tuple[bytes, int]:
     return bytes(out), bits
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, carry: str | None = None) -> DataFrame:
     """doc_id, text, n_lines, n_dropped: every document without the lines that others repeat.
 
     Lines end at a newline; a null or empty text is one empty line and comes back as it is.
     Lines whose key has ``min_chars`` code points and occurs in ``min_docs`` different
     ``doc_id`` or more are dropped from all of them but the largest.  Repeated rows of one
     ``doc_id`` count as one document and are treated alike; rows without a ``doc_id`` keep all
-    their lines and count for nothing.
+    their lines and count for nothing.  The column named by ``carry`` comes along unchanged.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    more = [carry] if carry else []
+    docs = docs.select("doc_id", "text", *more)
     bits_of, bits = seen_again(docs.where("doc_id is not null and text is not null"), min_chars)
     shared = spark.sparkContext.broadcast(bits_of)
 
@@ -127,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
 
     def cut():
         def work(part):
-            out = {"doc_id": part.column("doc_id"), "text": [], "n_lines": [], "n_dropped": []}
+            out = {c: part.column(c) for c in ["doc_id", *more]} | {"text": [], "n_lines": [], "n_dropped": []}
             for text, drops in zip(part.column("text").to_pylist(), part.column("_drops").to_pylist(), strict=True):
                 n, dropped = (text or "").count("\n") + 1, 0
                 if drops:
@@ -142,4 +143,5 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
         return work
 
     # The few lists are hashed, so whole texts need no sorting.
-    return map_slices(docs.join(drops.hint("shuffle_hash"), "doc_id", "left"), "doc_id long, text string, n_lines long, n_dropped long", cut)
+    schema = "doc_id long, text string, n_lines long, n_dropped long" + carried(docs, carry)
+    return map_slices(docs.join(drops.hint("shuffle_hash"), "doc_id", "left"), schema, cut)

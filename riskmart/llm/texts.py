@@ -49,9 +49,14 @@ def map_slices(df: DataFrame, schema: str, start: Callable[[], Callable[[pa.Reco
     return df.mapInArrow(run, kind)
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
+def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """The two columns that the operators read; a null text counts as empty."""
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
+
+
+def carried(docs: DataFrame, column: str | None) -> str:
+    """The end of a schema that also holds this column of ``docs``, if any."""
+    return f", {column} {docs.schema[column].dataType.simpleString()}" if column else ""
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
