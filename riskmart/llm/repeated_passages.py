@@ -4,30 +4,33 @@ A passage is any string of ``LENGTH`` bytes.  The lowest hash of the shorter str
 passage names it, so equal passages bear the same name wherever they stand, and a text falls into
 fragments: runs of passages with one name.  Only fragments whose name occurs in several documents
 are compared.  The different fragments of a name are laid into shards; each shard gets its
-Burrows-Wheeler transform, and the transforms are merged by refining their interleaving one
-symbol at a time, without sorting all suffixes again.  After ``LENGTH`` steps the intervals of
-the merged order that no boundary cuts are the repeated passages.
+Burrows-Wheeler transform, and the transforms are merged by refining their interleaving two
+symbols at a time, without sorting all suffixes again.  Once ``LENGTH`` symbols are read, the
+intervals of the merged order that no boundary cuts are the repeated passages.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.packed import received, send, starts
+from riskmart.llm.packed import SIX_BYTES, dtype, pack, received, send, squeezed, starts, unpack
 from riskmart.llm.shingles import mixed
 from riskmart.llm.texts import map_slices, slices
 
 LENGTH = 50
 #: Bytes of the strings whose lowest hash names a passage.
-INNER = 24
-SHARD = 1 << 16
-#: Symbols that are merged at once, unless one name has more.
-MERGED = 1 << 21
-
-NAMES = [("name", "<u8"), ("row", "<i8"), ("doc", "<i8")]
+INNER = 20
+SHARD = 1 << 13
+#: Symbols that are merged at once, unless one name has more; so many stay in a core's cache.
+MERGED = 1 << 16
+#: Ends a string; UTF-8 has no such byte.
+END = 255
+
+NAMES = [("name", SIX_BYTES), ("row", "<i8"), ("doc", "<i8")]
 PIECES = [*NAMES, ("start", "<i4"), ("size", "<i4")]
 SPANS = [("row", "<i8"), ("start", "<i4"), ("end", "<i4")]
 
@@ -38,7 +41,8 @@ def fragments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(raw) < LENGTH:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     eight = np.ndarray((len(raw) - 7,), "<u8", raw, strides=(1,))
-    low = mixed(eight[:n] * np.uint64(0x9E3779B97F4A7C15) + eight[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F) + eight[16:16 + n] * np.uint64(0x165667B19E3779F9))
+    # Names of 48 bits: if two should meet by chance, their fragments are compared in vain.
+    low = mixed(eight[:n] * np.uint64(0x9E3779B97F4A7C15) + eight[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F) + mixed(eight[12:12 + n])) >> np.uint64(16)
     width, span = 1, LENGTH - INNER + 1
     while 2 * width <= span:
         low = np.minimum(low[:-width], low[width:])
@@ -52,22 +56,28 @@ def fragments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def transform(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of a shard and the places of its sorted suffixes.
 
-    ``text`` holds strings that end with symbol 0; ``ends`` tells the place after each.  Each
-    string is read in a circle, and ``LENGTH`` symbols decide the order.
+    ``text`` holds strings that end with ``END``; ``ends`` tells the place after each.  Each
+    string is read in a circle, and ``LENGTH`` symbols decide the order.  The transform holds the
+    two symbols before each suffix, so that merging takes half the steps.
     """
     sizes = np.diff(np.r_[0, ends])
     first = np.repeat(ends - sizes, sizes)
     offset, size = np.arange(len(text)) - first, np.repeat(sizes, sizes)
-    rank, width = text.astype(np.int64), 1
+    # Seven bytes fill the first key; then each step doubles what is compared.
+    rank, width = np.zeros(len(text), np.int64), 7
+    for j in range(width):
+        rank = rank << 8 | text[first + (offset + j) % size]
+    rank = np.unique(rank, return_inverse=True)[1]
     while width < LENGTH:
-        key = rank * (len(text) + 300) + rank[first + (offset + width) % size]
+        key = rank * len(text) + rank[first + (offset + width) % size]
         order = np.argsort(key, kind="stable")
         new = np.zeros(len(text), np.int64)
         new[starts(key[order])[1:]] = 1
         rank[order] = np.cumsum(new)
         width *= 2
     order = np.argsort(rank, kind="stable")
-    return text[(first + (offset - 1) % size)[order]], order
+    before = text[first + (offset - 2) % size].astype(np.uint16) << 8 | text[first + (offset - 1) % size]
+    return before[order], order
 
 
 def merged_groups(shards: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,18 +87,19 @@ def merged_groups(shards: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarr
     """
     symbols, ends = np.concatenate([b for b, _ in shards]), np.cumsum([len(b) for b, _ in shards])
     places = np.concatenate([order + end - len(order) for (_, order), end in zip(shards, ends, strict=True)])
-    shard = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(b) for b, _ in shards])
-    order, group = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-    for _ in range(LENGTH):
+    shard = np.repeat(np.arange(len(shards), dtype=np.uint8 if len(shards) <= 256 else np.int32), [len(b) for b, _ in shards])
+    order, group = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
+    numbers = order.copy()
+    for _ in range(LENGTH // 2):
         next_symbols = symbols[order]
         by_symbol = np.argsort(next_symbols, kind="stable")
         origin, next_symbols, group = shard[order][by_symbol], next_symbols[by_symbol], group[by_symbol]
-        new = np.zeros(len(group), np.int64)
-        new[starts(next_symbols, group)[1:]] = 1
-        group = np.cumsum(new)
+        new = np.zeros(len(group), bool)
+        new[1:] = (next_symbols[1:] != next_symbols[:-1]) | (group[1:] != group[:-1])
+        group = np.cumsum(new, dtype=np.int32)
         # Each shard's own suffixes keep their order; only how the shards interleave changes.
         order = np.empty_like(order)
-        order[np.argsort(origin, kind="stable")] = np.arange(len(order))
+        order[np.argsort(origin, kind="stable")] = numbers
     return places[order], group
 
 
@@ -96,10 +107,10 @@ def least_holders(texts: list[bytes], holder: np.ndarray) -> list[np.ndarray]:
     """For each passage of each text, the smallest holder of a text that has it too."""
     sizes = np.array([len(t) + 1 for t in texts])
     ends = np.cumsum(sizes)
-    joined = np.zeros(ends[-1], np.uint16)
+    joined = np.full(ends[-1], END, np.uint8)
     inside = np.ones(ends[-1], bool)
     inside[ends - 1] = False
-    joined[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint16) + 1
+    joined[inside] = np.frombuffer(b"".join(texts), np.uint8)
     cuts = [0, *(starts(ends // SHARD)[1:]).tolist(), len(texts)]
     shards = []
     for a, b in zip(cuts, cuts[1:], strict=False):
@@ -155,14 +166,14 @@ def _by_row(rows: np.ndarray, parts: int) -> np.ndarray:
     return (rows["row"].astype(np.uint64) % np.uint64(parts)).astype(np.int64)
 
 
-def _per_row(rows: np.ndarray, *columns: str):
+def _per_row(rows: np.ndarray, kinds: dict[str, str]):
     """One record for each text, with its entries packed."""
     rows = rows[np.argsort(rows["row"], kind="stable")]
     edges = [*starts(rows["row"]).tolist(), len(rows)]
     for i in range(0, len(edges) - 1, 5000):
         own = edges[i:i + 5001]
-        packed = [pa.array([rows[c][a:b].tobytes() for a, b in zip(own, own[1:], strict=False)], pa.binary()) for c in columns]
-        yield pa.RecordBatch.from_arrays([pa.array(rows["row"][own[:-1]].copy()), *packed], names=["row", *columns])
+        packed = [pa.array([pack(rows[c][a:b], kinds[c]) for a, b in zip(own, own[1:], strict=False)], pa.binary()) for c in kinds]
+        yield pa.RecordBatch.from_arrays([pa.array(rows["row"][own[:-1]].copy()), *packed], names=["row", *kinds])
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -184,7 +195,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                 for doc, row, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "row", "text")), strict=True):
                     if doc is not None:
                         names = np.unique(fragments(text)[0])
-                        rows = np.zeros(len(names), NAMES)
+                        rows = np.zeros(len(names), dtype(NAMES))
                         rows["name"], rows["row"], rows["doc"] = names, row, doc
                         out.append(rows)
                 if out:
@@ -201,16 +212,17 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             yield rows, _by_row(rows, parts)
 
     def shared_names(batches):
-        yield from _per_row(received(batches, NAMES), "name")
+        yield from _per_row(received(batches, NAMES), {"name": SIX_BYTES})
 
     def cut_out(batches):
+        squeeze = zstandard.ZstdCompressor(3).compress
         for batch in batches:
             for part in slices(batch):
                 out, found = [], []
                 for doc, row, text, names in zip(*(part.column(c).to_pylist() for c in ("doc_id", "row", "text", "name")), strict=True):
                     own, start, count = fragments(text)
-                    take = np.isin(own, np.frombuffer(names, "<u8"))
-                    rows = np.zeros(int(take.sum()), PIECES)
+                    take = np.isin(own, unpack(names, SIX_BYTES))
+                    rows = np.zeros(int(take.sum()), dtype(PIECES))
                     rows["name"], rows["row"], rows["doc"], rows["start"], rows["size"] = own[take], row, doc, start[take], count[take] + LENGTH - 1
                     out.append(rows)
                     found += [text[a:a + n] for a, n in zip(rows["start"].tolist(), rows["size"].tolist(), strict=True)]
@@ -220,20 +232,20 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                 edges = np.searchsorted(part_of[order], np.arange(parts + 1))
                 full = np.flatnonzero(np.diff(edges)).tolist()
                 order = [order[edges[i]:edges[i + 1]] for i in full]
-                columns = [pa.array([rows[k][o].tobytes() for o in order], pa.binary()) for k, _ in PIECES]
-                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *columns, pa.array([b"".join([found[j] for j in o.tolist()]) for o in order], pa.binary())], names=["part", *(k for k, _ in PIECES), "bytes"])
+                columns = [pa.array([squeezed(rows[k][o], t) for o in order], pa.binary()) for k, t in PIECES]
+                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *columns, pa.array([squeeze(b"".join([found[j] for j in o.tolist()])) for o in order], pa.binary())], names=["part", *(k for k, _ in PIECES), "bytes"])
 
     def compare(batches):
         batches = list(batches)
         rows = received(batches, PIECES)
         if len(rows):
-            joined = b"".join(x for b in batches for x in b.column("bytes").to_pylist())
+            joined = b"".join(zstandard.decompress(x) for b in batches for x in b.column("bytes").to_pylist())
             ends = np.cumsum(rows["size"], dtype=np.int64)
             spans = covered(rows, [joined[e - n:e] for e, n in zip(ends.tolist(), rows["size"].tolist(), strict=True)])
             yield spans, _by_row(spans, parts)
 
     def spans_of(batches):
-        yield from _per_row(received(batches, SPANS), "start", "end")
+        yield from _per_row(received(batches, SPANS), {"start": "<i4", "end": "<i4"})
 
     named = send(send(dealt, NAMES, parts, name), NAMES, parts, share).mapInArrow(shared_names, "row long, name binary")
     pieces = dealt.join(named.hint("shuffle_hash"), "row")
