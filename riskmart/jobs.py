@@ -14,10 +14,11 @@ rerun after a stop leaves the same content as an uninterrupted run.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart import RUN_DATE
 from riskmart.plans import audits, cards, orders, validation
 from riskmart.sources.sinks import replace_table, write_delimited
 from riskmart.sources.tables import read_table
@@ -43,10 +44,15 @@ def run_card_trn_intake(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     return {"read": v + q, "valid": v, "quarantined": q}
 
 
-def run_validator_audit(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = RUN_DATE) -> None:
+def _today() -> str:
+    """The run date of jobs that are given none."""
+    return date.today().isoformat()
+
+
+def run_validator_audit(spark: SparkSession, data_dir: str, out_dir: str, as_of: str | None = None) -> None:
     """Replace the stored validator audit table for run date ``as_of``."""
     t = {n: read_table(spark, data_dir, n) for n in ("validator_runs", "validator_results", "eshop_orders", "eshops")}
-    audit = validation.validator_audit(t["validator_runs"], t["validator_results"], t["eshop_orders"], t["eshops"], as_of)
+    audit = validation.validator_audit(t["validator_runs"], t["validator_results"], t["eshop_orders"], t["eshops"], as_of or _today())
     replace_table(audit, f"{out_dir}/validator_audit")
 
 
@@ -87,7 +93,7 @@ ORDER_EXTRACTS = ["customers", "addresses", "fingerprints", "fingerprint_data",
 VALIDATOR_EXTRACTS = ["configs", "prechecks", "run_states", "result_codes", "fail_actions"]
 
 
-def run_order_mart(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = RUN_DATE, extracts_dir: str | None = None) -> None:
+def run_order_mart(spark: SparkSession, data_dir: str, out_dir: str, as_of: str | None = None, extracts_dir: str | None = None) -> None:
     """Replace the stored order mart; extracts (customers, addresses, fingerprints, codebooks)
     are read from ``extracts_dir`` when present there."""
     from riskmart.plans.order_marts import OrderMartInputs, order_mart
@@ -99,10 +105,10 @@ def run_order_mart(spark: SparkSession, data_dir: str, out_dir: str, as_of: str
         changes=t["points_changes"], runs=t["validator_runs"], results=t["validator_results"],
         **_optional_tables(spark, extracts_dir, ORDER_EXTRACTS),
     )
-    replace_table(order_mart(inputs, as_of), f"{out_dir}/order_mart")
+    replace_table(order_mart(inputs, as_of or _today()), f"{out_dir}/order_mart")
 
 
-def run_validator_mart(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = RUN_DATE, extracts_dir: str | None = None) -> None:
+def run_validator_mart(spark: SparkSession, data_dir: str, out_dir: str, as_of: str | None = None, extracts_dir: str | None = None) -> None:
     """Replace the stored validator mart; configurations, prechecks and codebooks are read
     from ``extracts_dir`` when present there."""
     from riskmart.plans.order_marts import ValidatorMartInputs, validator_mart
@@ -112,7 +118,7 @@ def run_validator_mart(spark: SparkSession, data_dir: str, out_dir: str, as_of:
         orders=read_table(spark, data_dir, "eshop_orders"), shops=read_table(spark, data_dir, "eshops"),
         **_optional_tables(spark, extracts_dir, VALIDATOR_EXTRACTS),
     )
-    replace_table(validator_mart(inputs, as_of), f"{out_dir}/validator_mart")
+    replace_table(validator_mart(inputs, as_of or _today()), f"{out_dir}/validator_mart")
 
 
 JOBS = {

@@ -174,7 +174,7 @@ def card_portfolio(debit_profile_rows: DataFrame, credit_profile: DataFrame) ->
     # instead of recomputing both profiles for every branch.
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
-    inactive_hit = (F.col("TOTAL_TRN_COUNT") == 0) & (F.col("CARD_CLASS_CODE") == DEBIT_CLASS) & (F.col("CA_BAL") < INACTIVE_BALANCE_LIMIT)
+    inactive_hit = (F.col("TOTAL_TRN_COUNT") == 0) & (F.col("CARD_CLASS_CODE") == DEBIT_CLASS) & (F.coalesce("CA_BAL", F.lit(0)) < INACTIVE_BALANCE_LIMIT)
     inactive = rows.where(F.col("CARD_NUM").isNotNull()).groupBy("CARD_NUM").agg(
         F.max(F.when(inactive_hit, 1).otherwise(0)).cast("string").alias("EXCLUDE_INACTIVE")
     )

@@ -363,21 +363,23 @@ def party_channel_mix_from(spark, data_dir):
 
 # ------------------------------------------------------------------ intake and profile
 
-_TRN_COUNT_OK = r"^-?\d+$"
-_TRN_AMT_OK = r"^-?\d+(\.\d+)?$"
+_TRN_COUNT_OK = r"^-?\d+\z"
+_TRN_AMT_OK = r"^-?\d+(\.\d+)?\z"
 
 
 def card_trn_intake(trn: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed valid transaction rows, invalid rows unchanged).
 
-    Valid: TRN_COUNT is an integer and TRN_AMT, with ',' as '.', a plain decimal number.
+    Valid: TRN_COUNT is an integer and TRN_AMT, with ',' as '.', a plain decimal number, and
+    both fit their types.
     """
     amt = comma_decimal_text(F.col("TRN_AMT"))
-    ok = F.coalesce(F.col("TRN_COUNT").rlike(_TRN_COUNT_OK) & amt.rlike(_TRN_AMT_OK), F.lit(False))
+    count = F.col("TRN_COUNT").try_cast("bigint")
+    cents = F.bround(amt.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
+    ok = F.coalesce(F.col("TRN_COUNT").rlike(_TRN_COUNT_OK) & amt.rlike(_TRN_AMT_OK), F.lit(False)) & count.isNotNull() & cents.isNotNull()
     checked = trn.withColumn("_ok", ok)
     valid = checked.where("_ok").select(
-        "CARD_NUM", "TRN_TP", F.col("TRN_COUNT").try_cast("bigint").alias("TRN_COUNT"),
-        F.bround(amt.try_cast("decimal(38,10)"), 2).cast("decimal(18,2)").alias("TRN_AMT"),
+        "CARD_NUM", "TRN_TP", count.alias("TRN_COUNT"), cents.alias("TRN_AMT"),
     )
     quarantine = checked.where(~F.col("_ok")).drop("_ok")
     return valid, quarantine

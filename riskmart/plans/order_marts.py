@@ -249,7 +249,7 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     # per-order facts in order-keyed joins, so they are shuffled once rather than once per key.
     keys = base.select("order_ID", "cust_ID", F.col("created_date").alias("_day"), "_fp")
     facts = keys.join(migrated, "cust_ID", "left").join(history, "cust_ID", "left")
-    facts = _join_or_null(facts, _customer_side(t.customers), "cust_ID", IDENTITY_COLUMNS)
+    facts = _join_or_null(facts, _customer_side(t.customers), "cust_ID", [c for c in IDENTITY_COLUMNS if c != "cust_IC"])
     facts = facts.join(scores, "cust_ID", "left")
     facts = facts.join(daily_points.withColumnRenamed("day", "_day"), ["cust_ID", "_day"], "left")
     facts = _join_or_null(facts, _fingerprint_side(t.fingerprints, t.fingerprint_data), "_fp", FINGERPRINT_COLUMNS)
