@@ -25,7 +25,7 @@ def stream_main(argv) -> None:
     parser.add_argument("--data", required=True, help="landing folder of appended Parquet files")
     parser.add_argument("--out", required=True, help="stored table folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
-    parser.add_argument("--runs", default=None, help="validator runs Parquet (telco-scores)")
+    parser.add_argument("--runs", default=None, help="landing folder of validator runs (telco-scores)")
     parser.add_argument("--continuous", action="store_true", help="keep running, one batch a minute")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"riskmart-stream-{args.stream}").getOrCreate()

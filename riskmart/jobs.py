@@ -8,6 +8,7 @@ rerun after a stop leaves the same content as an uninterrupted run.
     python -m riskmart validator-audit   --data DIR --out DIR --as-of YYYY-MM-DD
     python -m riskmart debit-profile     --data DIR --out DIR
     python -m riskmart debit-profile-extracts --data EXTRACTS_DIR --out DIR
+    python -m riskmart card-portfolio    --data EXTRACTS_DIR --out DIR
     python -m riskmart order-mart        --data DIR --out DIR [--as-of DATE] [--extracts DIR]
     python -m riskmart validator-mart    --data DIR --out DIR [--as-of DATE] [--extracts DIR]
 """
@@ -20,6 +21,7 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.plans import audits, cards, orders, validation
+from riskmart.sources.csv import read_extract_csv, typed
 from riskmart.sources.sinks import replace_table, write_delimited
 from riskmart.sources.tables import read_table
 
@@ -80,6 +82,16 @@ def run_debit_profile_extracts(spark: SparkSession, extracts_dir: str, out_dir:
     return audits.flag_coverage(written, flags).first().asDict() | {"rows": written.count()}
 
 
+def run_card_portfolio(spark: SparkSession, extracts_dir: str, out_dir: str) -> None:
+    """Stack the debit and credit profiles (';' files in the subfolders ``debit_profile``, as the
+    debit profile job writes it, and ``credit_profile``), clean and segment them, and write the
+    portfolio as a ';'-separated file with a header."""
+    from riskmart.plans.card_products import PROFILE_TYPES, card_portfolio
+
+    debit, credit = (typed(read_extract_csv(spark, f"{extracts_dir}/{name}"), PROFILE_TYPES) for name in ("debit_profile", "credit_profile"))
+    write_delimited(card_portfolio(debit, credit), f"{out_dir}/card_portfolio")
+
+
 def _optional_tables(spark: SparkSession, folder: str | None, names) -> dict:
     """Tables of ``folder`` that exist, by name (``<name>.parquet``); none without a folder."""
     if not folder:
@@ -127,6 +139,7 @@ JOBS = {
     "validator-audit": run_validator_audit,
     "debit-profile": run_debit_profile,
     "debit-profile-extracts": run_debit_profile_extracts,
+    "card-portfolio": run_card_portfolio,
     "order-mart": run_order_mart,
     "validator-mart": run_validator_mart,
 }

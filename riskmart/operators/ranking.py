@@ -7,7 +7,10 @@ rational rounded once.
 Plan: a value histogram (one partial aggregate), range-partitioned by value; per-range totals
 (one row per range) give each range's offset; a running sum inside each range gives the rows
 below within it.  Only the per-range totals -- as many rows as shuffle partitions -- are
-broadcast.  The per-value ranks are joined back to the rows on the value.
+broadcast.
+
+A rank rises with its value and has few digits (eleven ranks at one digit), so the rows take it from
+the lowest value of every rank, written as conditions: no join, and no key that many rows share.
 
 The range-partitioned histogram feeds two branches (offsets and running sums), so it is
 checkpointed once to the shared checkpoint folder: both branches then see the same range of
@@ -63,5 +66,9 @@ def value_ranks(df: DataFrame, value: str, digits: int = 1, partitions: int | No
 
 def percentile_rank(df: DataFrame, value: str, out: str, digits: int = 1) -> DataFrame:
     """``df`` with ``out`` = exact percentile rank of ``value`` (NULL value gives NULL)."""
-    ranks = value_ranks(df, value, digits).withColumnRenamed("pct_rank", out)
-    return df.join(ranks, on=value, how="left")
+    # At most 10 ** digits + 1 rows.
+    lowest = value_ranks(df, value, digits).groupBy("pct_rank").agg(F.min(value).alias("lowest")).collect()
+    rank = F.when(F.lit(False), F.lit(0.0))
+    for cut in sorted(lowest, key=lambda r: r["pct_rank"], reverse=True):
+        rank = rank.when(F.col(value) >= F.lit(cut["lowest"]), F.lit(cut["pct_rank"]))
+    return df.withColumn(out, rank)

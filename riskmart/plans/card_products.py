@@ -189,17 +189,6 @@ def card_portfolio(debit_profile_rows: DataFrame, credit_profile: DataFrame) ->
     return rows.select(*DEBIT_PROFILE_COLUMNS, *CREDIT_ONLY, *SEGMENT_COLUMNS)
 
 
-def debit_extracts_from_tables(spark, data_dir: str) -> DebitExtracts:
-    """The extracts present among the landing tables: cards, transactions, current balances."""
-    from riskmart.sources.tables import read_table
-
-    return DebitExtracts(
-        cards=read_table(spark, data_dir, "debit_cards"),
-        transactions=read_table(spark, data_dir, "card_trn_totals"),
-        current_balances=read_table(spark, data_dir, "account_balances", with_position=True),
-    )
-
-
 # Extract folders of a debit extract delivery: field of DebitExtracts -> columns read.
 EXTRACT_COLUMNS = {
     "cards": None,

@@ -302,7 +302,7 @@ VALIDATOR_MART_COLUMNS = [
 def validator_mart(t: ValidatorMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     """Every validator-set run with each of its results, decoded, with run kind, shop and
     customer.  Order runs take shop and customer from the order, precheck runs from the
-    precheck; runs of the internal shop are left out.  No DISTINCT: repeated results repeat."""
+    precheck; runs whose order or precheck belongs to the internal shop are left out.  No DISTINCT: repeated results repeat."""
     r = V.resolve_runs(t.runs)
     kind = F.coalesce(F.col("run"), F.lit(""))
     # Runs of the other kind get a key that matches nothing and is spread by run id.
@@ -315,8 +315,10 @@ def validator_mart(t: ValidatorMartInputs, as_of: str = RUN_DATE) -> DataFrame:
             F.struct(F.lit(True).alias("o"), F.col("id").cast("decimal(38,10)").alias("v")).alias("_pre_key"), F.col("eshop_id").alias("_pre_shop"),
             read_number(F.trim(F.col("matched_customer_id").cast("string")), "decimal(38,0)").alias("_pre_customer"),
         )
-        pre_kind = F.when(kind == "precheck", F.lit("order")).otherwise(F.lit(""))
-        r = r.withColumn("_pre_key", V.order_join_key(pre_kind, V.order_value(F.col("precheck_id")), F.col("id"))).join(pre, "_pre_key", "left")
+        # Order runs can name a precheck too, whose shop counts for the filter below.
+        pre_value = V.order_value(F.col("precheck_id"))
+        pre_kind = F.when(pre_value.isNotNull(), F.lit("order")).otherwise(F.lit(""))
+        r = r.withColumn("_pre_key", V.order_join_key(pre_kind, pre_value, F.col("id"))).join(pre, "_pre_key", "left")
     else:
         r = r.select("*", F.lit(None).cast("bigint").alias("_pre_shop"), F.lit(None).cast("decimal(38,0)").alias("_pre_customer"))
     r = r.where(

@@ -50,50 +50,55 @@ def order_intake_counts(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["id"]).groupBy("eshop_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("orders"))
 
 
-class TelcoBatchUpsert:
-    """foreachBatch sink for phone results: joins each batch to the runs it refers to and
-    upserts the per-order scores.
-
-    Only the id range of the batch's runs is read from the runs table; that filter reaches the
-    Parquet scan, whose row-group statistics skip the rest (run ids grow with time of
-    recording), so a batch does not scan the whole runs table.
-    """
+TELCO_COLUMNS = ["order_id", "run_id", "telco_consent", "telco_score"]
+TELCO_LATEST = ["run_id", "telco_score"]
+POINTS_COLUMNS = ["customer_id", "change_id", "created_at", "points", "price_limit", "available_limit"]
+POINTS_LATEST = ["change_id"]
 
-    def __init__(self, target: str, runs: DataFrame):
-        self.runs = runs
-        self.sink = KeyedUpsert(target, ["order_id"], telco_order(), TELCO_COLUMNS)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        phone = phone_results(batch)
-        bounds = phone.agg(F.min("validator_set_result_id").alias("lo"), F.max("validator_set_result_id").alias("hi")).first()
-        if bounds["lo"] is None:
-            self.sink(telco_candidates(phone, self.runs.limit(0)), batch_id)
-            return
-        runs = self.runs.where(F.col("id").between(bounds["lo"], bounds["hi"]))
-        self.sink(telco_candidates(phone, runs), batch_id)
-
-
-def telco_candidates(results: DataFrame, runs: DataFrame) -> DataFrame:
-    """Qualifying (run, phone result) pairs with their score; ``runs`` is a static table."""
-    r = counted_runs(runs).select(F.col("id").alias("validator_set_result_id"), F.col("order_key").alias("order_id"))
-    v = phone_results(results).select("validator_set_result_id", telco_score_of(F.col("computed_attrs")).alias("telco_score"))
-    return v.join(r, "validator_set_result_id").select(
-        "order_id", F.col("validator_set_result_id").alias("run_id"),
-        F.when(F.col("telco_score").isNotNull(), "Yes").otherwise("No").alias("telco_consent"), "telco_score",
+def telco_pieces(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Both halves of a score under their run id: orders of live runs, and phone scores."""
+    orders = counted_runs(runs).select(
+        F.lit(True).alias("is_run"), F.col("id").alias("run_id"), F.col("order_key").alias("order_id"), F.lit(None).cast("double").alias("telco_score"),
+    )
+    scores = phone_results(results).select(
+        F.lit(False).alias("is_run"), F.col("validator_set_result_id").alias("run_id"), F.lit(None).cast("bigint").alias("order_id"),
+        telco_score_of(F.col("computed_attrs")).alias("telco_score"),
     )
+    return orders.unionByName(scores).where(F.col("run_id").isNotNull())
 
 
-TELCO_COLUMNS = ["order_id", "run_id", "telco_consent", "telco_score"]
-POINTS_COLUMNS = ["customer_id", "change_id", "created_at", "points", "price_limit", "available_limit"]
+def telco_candidates(pieces: DataFrame) -> DataFrame:
+    """Every live run of an order that has a phone result, with the greatest score of the run."""
+    scores = pieces.where(~F.col("is_run")).groupBy("run_id").agg(F.max("telco_score").alias("telco_score"))
+    return pieces.where("is_run").select("run_id", "order_id").join(scores, "run_id").select(
+        "order_id", "run_id", F.when(F.col("telco_score").isNotNull(), "Yes").otherwise("No").alias("telco_consent"), "telco_score",
+    )
 
 
-def telco_order():
-    """Newest run wins; within a run the greatest score, NULL scores last."""
-    return [F.col("run_id"), F.col("telco_score").isNotNull(), F.col("telco_score")]
+class TelcoUpsert:
+    """foreachBatch sink for the pieces of phone scores.
 
+    Runs and results land in any order, so each piece is first stored by run id (in ``by_run``
+    inside the target folder).  Then the runs that the batch touches are put together from all
+    that has landed of them, and their scores go into the table of orders.  Only the batch's range
+    of run ids is read back.
+    """
+
+    def __init__(self, target: str):
+        self.by_run = KeyedUpsert(f"{target}/by_run", ["is_run", "run_id", "order_id"], ["telco_score"], ["is_run", "run_id", "order_id", "telco_score"])
+        self.by_order = KeyedUpsert(target, ["order_id"], TELCO_LATEST, TELCO_COLUMNS)
 
-def points_order():
-    return [F.col("change_id")]
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.by_run(batch, batch_id)
+            ends = batch.agg(F.min("run_id").alias("first"), F.max("run_id").alias("last")).first()
+            landed = read_snapshot(batch.sparkSession, self.by_run.target).where(F.col("run_id").between(ends["first"], ends["last"]))
+            touched = landed.join(batch.select("run_id").distinct(), "run_id", "left_semi")
+            self.by_order(telco_candidates(touched), batch_id)
+        finally:
+            batch.unpersist()
 
 
 def points_changes_rows(changes: DataFrame) -> DataFrame:
@@ -112,9 +117,9 @@ def start_counts(stream: DataFrame, run: StreamRun, trigger_once: bool = True, i
     return _trigger(w, trigger_once, interval).start()
 
 
-def start_upserts(stream: DataFrame, run: StreamRun, key, order, columns, trigger_once: bool = True, interval: str = "1 minute"):
+def start_upserts(stream: DataFrame, run: StreamRun, key, latest, columns, trigger_once: bool = True, interval: str = "1 minute"):
     """Start an append stream merged into the stored table keyed by ``key`` after each batch."""
-    sink = KeyedUpsert(run.target, key, order, columns)
+    sink = KeyedUpsert(run.target, key, latest, columns)
     w = stream.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", run.checkpoint)
     return _trigger(w, trigger_once, interval).start()
 
@@ -124,7 +129,7 @@ def run_landing_stream(spark: SparkSession, job: str, landing: str, target: str,
     """Run one of the streams over a landing folder of appended Parquet files.
 
     ``job`` is one of validator-run-counts, order-intake-counts, telco-scores (needs
-    ``runs_table``, the validator runs as Parquet) or points-state.  With ``trigger_once``
+    ``runs_table``, the landing folder of validator runs) or points-state.  With ``trigger_once``
     the stream processes what has landed and stops; otherwise it runs every minute.
     """
     run = StreamRun(target=target, checkpoint=checkpoint)
@@ -136,9 +141,9 @@ def run_landing_stream(spark: SparkSession, job: str, landing: str, target: str,
     elif job == "telco-scores":
         if not runs_table:
             raise ValueError("telco-scores needs the validator runs table")
-        q = start_telco_upserts(rows, spark.read.parquet(runs_table), run, trigger_once)
+        q = start_telco_upserts(rows, table_stream(spark, runs_table), run, trigger_once)
     elif job == "points-state":
-        q = start_upserts(points_changes_rows(rows), run, ["customer_id"], points_order(), POINTS_COLUMNS, trigger_once)
+        q = start_upserts(points_changes_rows(rows), run, ["customer_id"], POINTS_LATEST, POINTS_COLUMNS, trigger_once)
     else:
         raise ValueError(f"unknown stream {job}")
     q.awaitTermination()
@@ -168,23 +173,22 @@ def order_intake_stream_from(spark: SparkSession, d: str) -> DataFrame:
     return _run_counts(spark, d, "eshop_orders", order_intake_counts, "order_intake_counts")
 
 
-def start_telco_upserts(results_stream: DataFrame, runs: DataFrame, run: StreamRun, trigger_once: bool = True, interval: str = "1 minute"):
-    """Start the phone-score upsert stream over a stream of validator results."""
-    w = results_stream.writeStream.outputMode("append").foreachBatch(TelcoBatchUpsert(run.target, runs)).option("checkpointLocation", run.checkpoint)
+def start_telco_upserts(results: DataFrame, runs: DataFrame, run: StreamRun, trigger_once: bool = True, interval: str = "1 minute"):
+    """Start the phone-score upserts over a stream of validator results and one of runs."""
+    w = telco_pieces(runs, results).writeStream.outputMode("append").foreachBatch(TelcoUpsert(run.target)).option("checkpointLocation", run.checkpoint)
     return _trigger(w, trigger_once, interval).start()
 
 
 def telco_score_upsert_stream_from(spark: SparkSession, d: str) -> DataFrame:
-    runs = spark.read.parquet(f"{d}/validator_runs.parquet")
     run = new_run(spark, "telco_score_upserts")
-    start_telco_upserts(table_stream(spark, d, "validator_results"), runs, run).awaitTermination()
-    empty = telco_candidates(spark.read.parquet(f"{d}/validator_results.parquet"), runs).limit(0)
-    return current_table(spark, run, empty).select(*TELCO_COLUMNS)
+    start_telco_upserts(table_stream(spark, d, "validator_results"), table_stream(spark, d, "validator_runs"), run).awaitTermination()
+    pieces = telco_pieces(spark.read.parquet(f"{d}/validator_runs.parquet"), spark.read.parquet(f"{d}/validator_results.parquet"))
+    return current_table(spark, run, telco_candidates(pieces).limit(0)).select(*TELCO_COLUMNS)
 
 
 def points_state_upsert_stream_from(spark: SparkSession, d: str) -> DataFrame:
     run = new_run(spark, "points_state_upserts")
     stream = points_changes_rows(table_stream(spark, d, "points_changes"))
-    start_upserts(stream, run, ["customer_id"], points_order(), POINTS_COLUMNS).awaitTermination()
+    start_upserts(stream, run, ["customer_id"], POINTS_LATEST, POINTS_COLUMNS).awaitTermination()
     empty = points_changes_rows(spark.read.parquet(f"{d}/points_changes.parquet")).limit(0)
     return current_table(spark, run, empty).select(*POINTS_COLUMNS)

@@ -1,24 +1,33 @@
 """Sinks for streaming jobs: whole-table replacement and keyed upserts.
 
-A target folder holds two snapshot slots and a pointer file naming the batch id and slot of
-the last committed snapshot.  Batch N writes the slot the pointer does not name, then moves
-the pointer: a reader always finds a complete snapshot, storage stays at two snapshots however
-long the stream runs, and a batch replayed after a stop either finds its own commit (and
-skips) or rewrites the free slot from the same inputs.
-
-Upserts merge the batch into the committed snapshot with a per-key maximum, so an older row
-never replaces a newer one whatever order rows arrive in.
+A target folder holds parts (Parquet folders) and a ``_commits`` folder with one small file per
+commit, which lists the parts that make up the table.  A commit file gets its final name only
+when it is complete, so a stop at any moment leaves the table as the commit before it named it.
+
+An upsert stores each batch as a part of its own, with one row per key.  Readers merge the parts;
+after ``MERGE_AFTER`` parts the next batch writes them as one.  Per key the largest row wins
+whatever order rows arrive in, so storing a batch twice, or reading all input again under a new
+checkpoint, changes nothing: no batch is ever skipped.
+
+Parts that a merge replaced stay for ``KEEP_SECONDS``, for readers that still use them.  A sink
+deletes only what it wrote itself; parts that an earlier run of the job left stay.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskmart.operators.choose import last_by
 
-POINTER = "_committed"
+COMMITS = "_commits"
+MERGE_AFTER = 20
+KEEP_SECONDS = 24 * 3600
 
 
 def _path(spark: SparkSession, path: str):
@@ -27,66 +36,96 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed(spark: SparkSession, target: str) -> tuple[int, int] | None:
-    """(batch id, slot) of the last committed snapshot, or None before the first commit."""
-    fs, p = _path(spark, f"{target}/{POINTER}")
-    if not fs.exists(p):
+def committed(spark: SparkSession, target: str) -> dict | None:
+    """The last commit (``version``, ``parts``, ``key``, ``latest``), or None before the first."""
+    fs, folder = _path(spark, f"{target}/{COMMITS}")
+    if not fs.exists(folder):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    versions = [int(n) for n in names if n.isdigit()]
+    if not versions:
         return None
-    stream = fs.open(p)
+    stream = fs.open(_path(spark, f"{target}/{COMMITS}/{max(versions)}")[1])
     try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-    batch, slot = text.split()
-    return int(batch), int(slot)
 
 
-def _commit(spark: SparkSession, target: str, batch_id: int, slot: int) -> None:
-    fs, p = _path(spark, f"{target}/{POINTER}")
-    out = fs.create(p, True)
+def _commit(spark: SparkSession, target: str, commit: dict) -> str:
+    final = f"{target}/{COMMITS}/{commit['version']}"
+    fs, unfinished = _path(spark, f"{target}/{COMMITS}/.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     try:
-        out.write(f"{batch_id} {slot}".encode("utf-8"))
+        out.write(json.dumps(commit).encode("utf-8"))
     finally:
         out.close()
+    if not fs.rename(unfinished, _path(spark, final)[1]):
+        raise RuntimeError(f"{final} exists: another stream writes to this table")
+    return final
 
 
-def read_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
-    c = committed(spark, target)
-    return None if c is None else spark.read.parquet(f"{target}/slot={c[1]}")
+def _merged(rows: DataFrame, key: Sequence[str], latest: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in key]
+    return last_by(rows, key, [F.col(c) for c in latest], values).select(rows.columns)
 
 
-def _write_batch(spark: SparkSession, target: str, batch_id: int, build) -> None:
-    c = committed(spark, target)
-    if c is not None and c[0] >= batch_id:
-        return  # this batch was committed before a stop; its replay changes nothing
-    current = None if c is None else spark.read.parquet(f"{target}/slot={c[1]}")
-    slot = 0 if c is None else 1 - c[1]
-    build(current).write.mode("overwrite").parquet(f"{target}/slot={slot}")
-    _commit(spark, target, batch_id, slot)
+def read_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table as of its last commit, or None before the first."""
+    commit = committed(spark, target)
+    if commit is None:
+        return None
+    rows = spark.read.parquet(*[f"{target}/{part}" for part in commit["parts"]])
+    return rows if len(commit["parts"]) == 1 else _merged(rows, commit["key"], commit["latest"])
 
 
 class ReplaceTable:
     """foreachBatch sink that replaces the stored table with each batch's complete result."""
 
     def __init__(self, target: str):
-        self.target = target
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.sparkSession, self.target, batch_id, lambda current: batch)
-
-
-class KeyedUpsert:
-    """foreachBatch sink keeping one row per ``key``: the row with the largest ``order``."""
-
-    def __init__(self, target: str, key: Sequence[str], order: Sequence[Column], columns: Sequence[str]):
-        self.target, self.key, self.order, self.columns = target, list(key), list(order), list(columns)
+        self.target, self.key, self.latest = target, [], []
+        self.written: set[str] = set()
+        self.replaced: list[tuple[float, str]] = []
 
-    def merge(self, current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select(*self.columns)
-        if current is not None:
-            rows = current.select(*self.columns).unionByName(rows)
-        value_cols = [c for c in self.columns if c not in self.key]
-        return last_by(rows, self.key, self.order, value_cols).select(*self.columns)
+    def store(self, batch: DataFrame, before: dict | None) -> tuple[DataFrame, list[str]]:
+        """The rows of the new part, and the parts that stay beside it."""
+        return batch, []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.sparkSession, self.target, batch_id, lambda current: self.merge(current, batch))
+        spark = batch.sparkSession
+        before = committed(spark, self.target)
+        rows, kept = self.store(batch, before)
+        version = before["version"] + 1 if before else 0
+        part = f"part-{version}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.target}/{part}")
+        commit = _commit(spark, self.target, {"version": version, "parts": [*kept, part], "key": self.key, "latest": self.latest})
+        self.written |= {f"{self.target}/{part}", commit}
+        if before:
+            gone = [p for p in before["parts"] if p not in kept] + [f"{COMMITS}/{before['version']}"]
+            self._clean(spark, [f"{self.target}/{p}" for p in gone])
+
+    def _clean(self, spark: SparkSession, replaced: list[str]) -> None:
+        """Delete what this sink wrote and has replaced for longer than readers need it."""
+        now = time.monotonic()
+        self.replaced += [(now, path) for path in replaced if path in self.written]
+        for since, path in [r for r in self.replaced if now - r[0] > KEEP_SECONDS]:
+            fs, p = _path(spark, path)
+            fs.delete(p, True)
+            self.written.discard(path)
+            self.replaced.remove((since, path))
+
+
+class KeyedUpsert(ReplaceTable):
+    """foreachBatch sink keeping one row per ``key``: the one with the largest values in the
+    columns ``latest``, compared in their order, NULLs lowest."""
+
+    def __init__(self, target: str, key: Sequence[str], latest: Sequence[str], columns: Sequence[str]):
+        super().__init__(target)
+        self.key, self.latest, self.columns = list(key), list(latest), list(columns)
+
+    def store(self, batch: DataFrame, before: dict | None) -> tuple[DataFrame, list[str]]:
+        rows, parts = batch.select(*self.columns), before["parts"] if before else []
+        if len(parts) < MERGE_AFTER:
+            return _merged(rows, self.key, self.latest), parts
+        stored = batch.sparkSession.read.parquet(*[f"{self.target}/{p}" for p in parts])
+        return _merged(stored.select(*self.columns).unionByName(rows), self.key, self.latest), []

@@ -1,12 +1,15 @@
 """Streaming jobs: a stop and restart from the checkpoint loses and double-counts nothing."""
 
+import json
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskmart.plans import orders
-from riskmart.streaming import jobs
+from riskmart.streaming import jobs, sinks
 from riskmart.streaming.sources import table_stream
 
 
@@ -55,9 +58,9 @@ def test_points_upserts_keep_highest_id_across_restart(spark):
               (3, None, None, "0", "0", "0", None)]
     _land(spark, first, POINTS_SCHEMA, folder, "b1")
     schema = spark.createDataFrame([], POINTS_SCHEMA).schema
-    jobs.start_upserts(jobs.points_changes_rows(table_stream(spark, f"{folder}/*", schema=schema)), run, ["customer_id"], jobs.points_order(), jobs.POINTS_COLUMNS).awaitTermination()
+    jobs.start_upserts(jobs.points_changes_rows(table_stream(spark, f"{folder}/*", schema=schema)), run, ["customer_id"], jobs.POINTS_LATEST, jobs.POINTS_COLUMNS).awaitTermination()
     _land(spark, second, POINTS_SCHEMA, folder, "b2")
-    jobs.start_upserts(jobs.points_changes_rows(table_stream(spark, f"{folder}/*", schema=schema)), run, ["customer_id"], jobs.points_order(), jobs.POINTS_COLUMNS).awaitTermination()
+    jobs.start_upserts(jobs.points_changes_rows(table_stream(spark, f"{folder}/*", schema=schema)), run, ["customer_id"], jobs.POINTS_LATEST, jobs.POINTS_COLUMNS).awaitTermination()
     got = jobs.current_table(spark, run, None)
     expected = orders.latest_points_state(spark.createDataFrame(first + second, POINTS_SCHEMA))
     assert _bag(got.select(*jobs.POINTS_COLUMNS)) == _bag(expected.select(*jobs.POINTS_COLUMNS))
@@ -72,27 +75,79 @@ def test_streams_match_batch_on_tables(spark, sf_dir):
     assert _bag(jobs.validator_run_stream_counts_from(spark, sf_dir)) == _bag(jobs.validator_run_counts(runs))
 
 
-def test_upsert_target_keeps_two_slots_and_skips_replayed_batches(spark):
-    from riskmart.streaming.sinks import KeyedUpsert, committed
-
-    landing = tempfile.mkdtemp(prefix="landing-")
-    folder = f"{landing}/points"
+def _land_points(spark, folder, batches):
     os.makedirs(folder)
+    for i, rows in enumerate(batches):
+        _land(spark, rows, POINTS_SCHEMA, folder, f"b{i}")
+
+
+def _store_points(spark, folder, run):
     schema = spark.createDataFrame([], POINTS_SCHEMA).schema
-    # Made-up points changes, one file per batch.
-    for i in range(4):
-        _land(spark, [(100 + i, 7, None, str(i), "10", "5", None), (200 + i, 8 + i, None, "1", "1", "1", None)], POINTS_SCHEMA, folder, f"b{i}")
-    run = jobs.StreamRun(target=f"{landing}/_out/table", checkpoint=f"{landing}/_out/ck")
     stream = jobs.points_changes_rows(table_stream(spark, f"{folder}/*", schema=schema, max_files_per_trigger=1))
-    jobs.start_upserts(stream, run, ["customer_id"], jobs.points_order(), jobs.POINTS_COLUMNS).awaitTermination()
-    assert sorted(n for n in os.listdir(f"{landing}/_out/table") if not n.startswith(".")) == ["_committed", "slot=0", "slot=1"]
-    last, _ = committed(spark, run.target)
-    assert last == 3
+    jobs.start_upserts(stream, run, ["customer_id"], jobs.POINTS_LATEST, jobs.POINTS_COLUMNS).awaitTermination()
+
+
+def _points(i):
+    """Made-up changes of one batch: customer 7 changes in every batch, one customer is new."""
+    return [(100 + i, 7, None, str(i), "10", "5", None), (200 + i, 8 + i, None, "1", "1", "1", None)]
+
+
+def test_parts_are_merged_and_old_readers_keep_theirs(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_AFTER", 2)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    run = jobs.StreamRun(target=f"{landing}/table", checkpoint=f"{landing}/ck")
+    _land_points(spark, f"{landing}/points", [_points(0)])
+    _store_points(spark, f"{landing}/points", run)
+    reader = jobs.current_table(spark, run, None)
+    before = _bag(reader)
+    for i in range(1, 5):
+        _land(spark, _points(i), POINTS_SCHEMA, f"{landing}/points", f"b{i}")
+    _store_points(spark, f"{landing}/points", run)
+    assert len(sinks.committed(spark, run.target)["parts"]) < 3
+    assert _bag(reader) == before
+    got = {r.customer_id: r.points for r in jobs.current_table(spark, run, None).collect()}
+    assert got == {7: "4", **{8 + i: "1" for i in range(5)}}
+
+
+def test_replaced_parts_go_once_readers_have_had_time(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_AFTER", 1)
+    monkeypatch.setattr(sinks, "KEEP_SECONDS", -1)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    run = jobs.StreamRun(target=f"{landing}/table", checkpoint=f"{landing}/ck")
+    _land_points(spark, f"{landing}/points", [_points(i) for i in range(4)])
+    _store_points(spark, f"{landing}/points", run)
+    assert [n for n in os.listdir(run.target) if n.startswith("part-")] == sinks.committed(spark, run.target)["parts"]
+    assert jobs.current_table(spark, run, None).count() == 5
+
+
+def test_new_checkpoint_over_an_old_table_loses_no_rows(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land_points(spark, f"{landing}/points", [_points(0), _points(1)])
+    _store_points(spark, f"{landing}/points", jobs.StreamRun(f"{landing}/table", f"{landing}/ck1"))
+    _land_points(spark, f"{landing}/later", [[(300, 99, None, "3", "1", "1", None)]])
+    run = jobs.StreamRun(f"{landing}/table", f"{landing}/ck2")
+    _store_points(spark, f"{landing}/later", run)
+    assert {r.customer_id for r in jobs.current_table(spark, run, None).collect()} == {7, 8, 9, 99}
+
+
+def test_stop_during_a_commit_leaves_the_table_before_it(spark, monkeypatch):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    run = jobs.StreamRun(f"{landing}/table", f"{landing}/ck")
+    _land_points(spark, f"{landing}/points", [_points(0)])
+    _store_points(spark, f"{landing}/points", run)
     before = _bag(jobs.current_table(spark, run, None))
-    replay = spark.createDataFrame([(7, 1, None, "old", "0", "0")], "customer_id bigint, change_id bigint, created_at string, points string, price_limit string, available_limit string")
-    KeyedUpsert(run.target, ["customer_id"], jobs.points_order(), jobs.POINTS_COLUMNS)(replay, last)
+    _land(spark, _points(1), POINTS_SCHEMA, f"{landing}/points", "b1")
+
+    def stopped(commit):
+        raise RuntimeError("stopped while the commit file is open")
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "json", SimpleNamespace(dumps=stopped, loads=json.loads))
+        with pytest.raises(Exception, match="stopped while"):
+            _store_points(spark, f"{landing}/points", run)
     assert _bag(jobs.current_table(spark, run, None)) == before
-    assert dict((r[0], r[3]) for r in before)[7] == "3"
+    _store_points(spark, f"{landing}/points", run)
+    assert {r.customer_id: r.points for r in jobs.current_table(spark, run, None).collect()} == {7: "1", 8: "1", 9: "1"}
 
 
 def test_command_line_stream_over_landing_folder(spark, sf_dir):
@@ -107,16 +162,24 @@ def test_command_line_stream_over_landing_folder(spark, sf_dir):
     assert _bag(read_snapshot(spark, out).select(*jobs.POINTS_COLUMNS)) == _bag(expected.select(*jobs.POINTS_COLUMNS))
 
 
-def test_telco_upserts_across_restart_equal_one_shot(spark, sf_dir):
+def _store_scores(spark, landing, run, runs, results):
+    jobs.start_telco_upserts(
+        table_stream(spark, f"{landing}/results/*", schema=results.schema), table_stream(spark, f"{landing}/runs/*", schema=runs.schema), run,
+    ).awaitTermination()
+    return jobs.current_table(spark, run, None).select(*jobs.TELCO_COLUMNS)
+
+
+def test_phone_scores_whatever_lands_first(spark, sf_dir):
     results = spark.read.parquet(f"{sf_dir}/validator_results.parquet")
     runs = spark.read.parquet(f"{sf_dir}/validator_runs.parquet")
     landing = tempfile.mkdtemp(prefix="landing-")
-    folder = f"{landing}/results"
-    first, second = results.where("validator_set_result_id % 2 = 0"), results.where("validator_set_result_id % 2 = 1")
-    first.write.parquet(f"{folder}/b1")
-    run = jobs.StreamRun(target=f"{landing}/_out/table", checkpoint=f"{landing}/_out/ck")
-    jobs.start_telco_upserts(table_stream(spark, f"{folder}/*", schema=results.schema), runs, run).awaitTermination()
-    second.write.parquet(f"{folder}/b2")
-    jobs.start_telco_upserts(table_stream(spark, f"{folder}/*", schema=results.schema), runs, run).awaitTermination()
-    got = jobs.current_table(spark, run, None).select(*jobs.TELCO_COLUMNS)
+    run = jobs.StreamRun(target=f"{landing}/table", checkpoint=f"{landing}/ck")
+    # Results of the even runs come before their runs, those of the odd runs after them.
+    results.where("validator_set_result_id % 2 = 0").write.parquet(f"{landing}/results/b1")
+    runs.where("id % 2 = 1").write.parquet(f"{landing}/runs/b1")
+    assert _store_scores(spark, landing, run, runs, results).count() == 0
+    runs.where("id % 2 = 0").write.parquet(f"{landing}/runs/b2")
+    assert _store_scores(spark, landing, run, runs, results).count() > 0
+    results.where("validator_set_result_id % 2 = 1").write.parquet(f"{landing}/results/b2")
+    got = _store_scores(spark, landing, run, runs, results)
     assert _bag(got) == _bag(jobs.telco_score_upsert_stream_from(spark, sf_dir))
