@@ -35,21 +35,12 @@ def read_timestamp(c, max_fraction_digits: int | None = None) -> Column:
     return F.when(c.rlike(pattern), F.regexp_replace(c, pattern, "$1 $2")).try_cast("timestamp_ntz")
 
 
-def timestamp_shape_ok(c) -> Column:
-    """True when the text has the timestamp shape (used by audits, not for reading)."""
-    return _col(c).rlike((_TS % "").replace("{1,}", "+"))
-
-
 def read_date(c) -> Column:
     """A 'YYYY-MM-DD' text naming a real calendar day, else NULL."""
     c = _col(c)
     return F.when(c.rlike(_DATE), c).try_cast("date")
 
 
-def is_number_text(c) -> Column:
-    return _col(c).rlike(_NUMBER)
-
-
 def read_number(c, dtype: str = EXACT) -> Column:
     """A plain '.'-decimal number as an exact decimal (rounded half away from zero to the
     type's scale), else NULL."""

@@ -50,6 +50,8 @@ DEBIT_PROFILE_COLUMNS = [
     "TOTAL_TRN_COUNT", "TOTAL_TRN_AMT", "POS_TRN_COUNT", "POS_TRN_AMT", "ATM_TRN_COUNT", "ATM_TRN_AMT", "NET_TRN_COUNT",
     "NET_TRN_AMT", "ORDER_TRN_COUNT", "ORDER_TRN_AMT", "CA_BAL", "AVG_DR_BAL",
 ]
+# Columns of a profile file that are not text.
+PROFILE_TYPES = {c: "bigint" for c in DEBIT_PROFILE_COLUMNS if c.endswith("_TRN_COUNT")}
 CREDIT_ONLY = ["PRODUCT_TP", "CURRENT_BALANCE", "CARD_ACC_ID", "CONTR_NUM"]
 SEGMENT_COLUMNS = [
     "EXCLUDE_INACTIVE", "TRN_PERCENTILE_RANK", "TRN_AMT_PERCENTILE_RANK", "CARD_COUNT", "CARD_CLASS_COUNT",
@@ -164,7 +166,7 @@ def clean_portfolio_rows(rows: DataFrame) -> DataFrame:
 def card_portfolio(debit_profile_rows: DataFrame, credit_profile: DataFrame) -> DataFrame:
     """Debit and credit profiles stacked by column name, cleaned, and segmented."""
     credit = credit_profile.withColumns({
-        "TOTAL_TRN_COUNT": read_integer("TOTAL_TRN_COUNT"),
+        "TOTAL_TRN_COUNT": read_integer(F.col("TOTAL_TRN_COUNT").cast("string")),
         "TOTAL_TRN_AMT": truncate_to_long(read_comma_number("TOTAL_TRN_AMT")).cast("string"),
     })
     rows = debit_profile_rows.unionByName(credit, allowMissingColumns=True)

@@ -90,21 +90,8 @@ def device_fingerprint(orders: DataFrame, fingerprints: DataFrame | None, finger
     The order refers to its fingerprint by a number stored as text; an empty, 'n/a' or other
     non-numeric reference finds nothing.
     """
-    o = O.distinct_orders(orders).select(
-        F.col("id").alias("order_ID"), read_number(F.col("fingerprint_id"), "decimal(38,0)").alias("_fp")
-    )
-    if fingerprints is None:
-        return o.select("order_ID", *_nulls(FINGERPRINT_COLUMNS))
-    fp = fingerprints.select(F.col("id").cast("decimal(38,0)").alias("_fp"), F.col("value").alias("footprint"), "source_data_id")
-    if fingerprint_data is not None:
-        data = fingerprint_data.select(
-            F.col("id").alias("source_data_id"), "local_ips",
-            F.replace(F.col("user_agent"), F.lit(";"), F.lit("|")).alias("user_agent"), "cookie", "resolution", "social_leaks",
-        )
-        fp = fp.join(data, "source_data_id", "left")
-    else:
-        fp = fp.select("*", *_nulls(["local_ips", "user_agent", "cookie", "resolution", "social_leaks"]))
-    return o.join(fp.drop("source_data_id"), "_fp", "left").select("order_ID", *FINGERPRINT_COLUMNS)
+    o = O.distinct_orders(orders).select(F.col("id").alias("order_ID"), _fingerprint_key(F.col("fingerprint_id"), F.col("id")).alias("_fp"))
+    return _join_or_null(o, _fingerprint_side(fingerprints, fingerprint_data), "_fp", FINGERPRINT_COLUMNS).select("order_ID", *FINGERPRINT_COLUMNS)
 
 
 def order_state_labels(orders: DataFrame, order_states: DataFrame | None, state_reasons: DataFrame | None, debt_states: DataFrame | None) -> DataFrame:
@@ -189,12 +176,20 @@ def _address_side(addresses: DataFrame | None) -> DataFrame | None:
     return role(BILLING, "ba").join(role(DELIVERY, "da"), "order_ID", "full")
 
 
+def _fingerprint_key(reference: Column, spread: Column) -> Column:
+    """Join key of an order to its fingerprint: (True, number).  The many orders without a readable
+    number get a key that matches nothing and is spread by ``spread``, not one NULL for one task."""
+    number = read_number(reference, "decimal(38,0)")
+    return F.struct(number.isNotNull().alias("known"), F.coalesce(number, spread.cast("decimal(38,0)")).alias("number"))
+
+
 def _fingerprint_side(fingerprints: DataFrame | None, fingerprint_data: DataFrame | None) -> DataFrame | None:
     if fingerprints is None:
         return None
-    fp = fingerprints.select(F.col("id").cast("decimal(38,0)").alias("_fp"), F.col("value").alias("footprint"), "source_data_id")
+    key = F.struct(F.lit(True).alias("known"), F.col("id").cast("decimal(38,0)").alias("number"))
+    fp = fingerprints.select(key.alias("_fp"), F.col("value").alias("footprint"), "source_data_id")
     if fingerprint_data is None:
-        return fp.drop("source_data_id")
+        return fp.drop("source_data_id").select("*", *_nulls([c for c in FINGERPRINT_COLUMNS if c != "footprint"]))
     data = fingerprint_data.select(
         F.col("id").alias("source_data_id"), "local_ips", F.replace(F.col("user_agent"), F.lit(";"), F.lit("|")).alias("user_agent"),
         "cookie", "resolution", "social_leaks",
@@ -224,7 +219,7 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
         "created_at", *O.calendar_columns(F.col("created_at")), "name", "first_name", "last_name", "before_degree", "after_degree",
         F.col("tin").alias("cust_IC"), "email", "phone", "ip_address", "eshop_id", "state", "state_reason", "debt_state",
         "total_price", "due_date", "debt", F.col("real_customer_debt").alias("customer_debt"), "payment_date", "payment_state",
-        "customer_payment_state", read_number(F.col("fingerprint_id"), "decimal(38,0)").alias("_fp"),
+        "customer_payment_state", _fingerprint_key(F.col("fingerprint_id"), F.col("id")).alias("_fp"),
     )
     shops = t.shops.select(F.col("id").alias("eshop_id"), F.col("name").alias("eshop_name"))
     migrated = O.migrated_customers(t.changes).withColumnRenamed("customer_id", "cust_ID")
