@@ -71,15 +71,21 @@ def run_debit_profile(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
 
 def run_debit_profile_extracts(spark: SparkSession, extracts_dir: str, out_dir: str) -> dict[str, int]:
     """The full 47-column debit profile from a delivery of ';' extract files (one subfolder per
-    extract), written as a ';'-separated file with a header; returns how many card rows carry
-    each flag."""
+    extract), written as a ';'-separated file with a header.
+
+    Returns the extract report: card rows, distinct cards, parties and CIFs, how many rows carry
+    each flag, and how many found no average balance."""
     from riskmart.plans.card_products import CARD_FLAGS, PARTY_FLAGS, debit_profile, read_debit_extracts
 
     profile = debit_profile(read_debit_extracts(spark, extracts_dir))
     write_delimited(profile, f"{out_dir}/debit_profile")
     flags = [n for _, n in PARTY_FLAGS + CARD_FLAGS] + ["OWNER_FLAG"]
     written = spark.read.option("header", True).option("sep", ";").csv(f"{out_dir}/debit_profile")
-    return audits.flag_coverage(written, flags).first().asDict() | {"rows": written.count()}
+    report = written.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("CARD_NUM").alias("cards"), F.count_distinct("UNI_PT_KEY").alias("parties"),
+        F.count_distinct("CIF").alias("cifs"), F.count_if(F.col("SRC_ID").isNull()).alias("balance_unmatched"),
+    )
+    return audits.flag_coverage(written, flags).first().asDict() | report.first().asDict()
 
 
 def run_card_portfolio(spark: SparkSession, extracts_dir: str, out_dir: str) -> None:

@@ -9,7 +9,7 @@ component.  Rounds run until no label changes; there is no round limit.  Per-key
 partial aggregates, so a key shared by a huge number of nodes costs one partial row per task.
 Each round's labels are written as a table in the shared checkpoint folder and read back, so
 every round starts from a fresh, short plan and a lost executor recomputes only the current
-round.
+round.  Tables that no later plan reads are deleted, so only the final labels stay there.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
+    def discard(name: str) -> None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work}/{name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     edges = stored(
         links.select(F.col(node).alias("node"), F.col(key).alias("key"))
         .where(F.col("node").isNotNull() & F.col("key").isNotNull()).distinct(),
@@ -60,6 +64,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
             f"labels_{rnd}",
         )
         moved = updated.where("_moved").limit(1).count()
+        discard(f"labels_{rnd - 1}")
         labels = updated.drop("_moved")
         if moved == 0:
+            discard("edges")
             return labels.withColumnRenamed("node", node).withColumnRenamed("label", "component")

@@ -36,12 +36,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def table_duplicates(name: str, df: DataFrame) -> DataFrame:
     """rows, distinct rows (all columns, NULL equal to NULL) and repeated first-column values.
 
-    One chain per table: rows grouped by all columns, those groups by the first column, then a
-    single total.  Both groupings aggregate partially before their shuffle, so a first-column
+    One chain per table: rows grouped by a digest of all columns, those groups by the first
+    column, then a single total.  Only the first column and the digest are shuffled, not the long
+    texts of a row.  Both groupings aggregate partially before their shuffle, so a first-column
     value held by a large share of the rows is summed per task, not gathered in one.
     """
     first = df.columns[0]
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # The JSON text names each present column, so NULL, empty text and shifted values differ.
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    groups = df.select(first, digest.alias("_row")).groupBy(first, "_row").agg(F.count(F.lit(1)).alias("_n"))
     per_key = groups.groupBy(first).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     return per_key.agg(
         F.lit(name).alias("table_name"),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart import RUN_DATE
+from riskmart.functions import json as J
 from riskmart.functions.parsing import read_date, read_number
 from riskmart.functions.rules import STAGES, customer_type, dpd_flags, days_past_due, fraud_grade
 from riskmart.plans import orders as O
@@ -114,27 +115,35 @@ def order_state_labels(orders: DataFrame, order_states: DataFrame | None, state_
 
 # ------------------------------------------------------------------ the order mart
 
-def stage_outcomes(runs: DataFrame, run_states: DataFrame | None) -> DataFrame:
-    """Per order, the decoded outcome of each of the five stages, one row per combination.
+def validation_facts(runs: DataFrame, results: DataFrame, run_states: DataFrame | None) -> DataFrame:
+    """Per order, its distinct phone scores, address-risk results and decoded outcomes of the five
+    stages, one row per combination.
 
-    States are decoded once, before the per-order sets are built (the code as text when no
-    codebook is given; an unknown code decodes to NULL).
+    Runs and results are read and joined once for all of them.  States are decoded before the
+    per-order sets are built (the code as text when no codebook is given; an unknown code decodes
+    to NULL).
     """
-    r = V.counted_runs(runs).where(F.col("validator_set_slug").isin(STAGES))
+    r = V.counted_runs(runs)
     if run_states is None:
         r = r.withColumn("_outcome", F.col("state").cast("string"))
     else:
         book = run_states.select(F.col("state").cast("bigint").alias("state"), F.col("state_desc_EN").alias("_outcome"))
         r = r.join(book, "state", "left")
-    sets = r.groupBy("order_key").agg(*[
-        F.collect_set(F.when(F.col("validator_set_slug") == s, F.struct(F.col("_outcome").alias("v")))).alias(c)
-        for s, c in zip(STAGES, V.STAGE_COLUMNS)
-    ])
-    out = sets
-    for c in V.STAGE_COLUMNS:
-        values = F.when(F.size(c) == 0, F.array(F.struct(F.lit(None).cast("string").alias("v")))).otherwise(F.col(c))
-        out = out.withColumn(c, F.explode(values)).withColumn(c, F.col(c)["v"])
-    return out.select(F.col("order_key").alias("order_id"), *V.STAGE_COLUMNS)
+    r = r.select(F.col("id").alias("validator_set_result_id"), "order_key", "validator_set_slug", "_outcome")
+    phone, address, doc = V.is_phone_result(), V.is_address_result(), F.col("_doc")
+    scores = (
+        results.where(phone | address)
+        .select("validator_set_result_id", phone.alias("_phone"), address.alias("_address"), J.parse(F.col("computed_attrs")).alias("_doc"))
+        .select("validator_set_result_id", F.when(F.col("_phone"), F.struct(*V.telco_columns(J.double(doc, "$.telco_score")))).alias("_telco"),
+                F.when(F.col("_address"), F.struct(*V.geo_columns(doc))).alias("_geo"))
+    )
+    stages = [F.when(F.col("validator_set_slug") == s, F.struct("_outcome")).alias(c) for s, c in zip(STAGES, V.STAGE_COLUMNS)]
+    out = r.join(scores, "validator_set_result_id", "left").select("order_key", "_telco", "_geo", *stages)
+    sets = ["_telco", "_geo", *V.STAGE_COLUMNS]
+    out = out.groupBy("order_key").agg(*[F.collect_set(c).alias(c) for c in sets])
+    for c in sets:
+        out = out.withColumn(c, F.explode_outer(c))
+    return out.select(F.col("order_key").alias("order_id"), "_telco.*", "_geo.*", *[F.col(c)["_outcome"].alias(c) for c in V.STAGE_COLUMNS])
 
 
 ORDER_MART_COLUMNS = [
@@ -209,8 +218,8 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
 
     The order table is deduplicated once.  Sides keyed by customer, by customer and day and by
     fingerprint are joined to a narrow projection of order keys; the wide order rows then take
-    every side in joins on the order id, and the sides that can fan out (scores, phone scores,
-    address scores, stage outcomes) join last.
+    every side in joins on the order id, and the sides that can fan out (scores, validation facts)
+    join last.
     Codebooks and shops are small dimension tables that the planner broadcasts by size.
     """
     o = O.distinct_orders(t.orders).where(F.col("eshop_id") != O.INTERNAL_SHOP)
@@ -235,9 +244,7 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
         F.col("order_id").alias("order_ID"), "main_items_count", "main_item_name",
         *O.category_level_columns(F.col("main_item_category_tree"), prefix="main_item_cat_"), "main_item_price",
     )
-    telco = V.telco_score(t.runs, t.results).withColumnRenamed("order_id", "order_ID").distinct()
-    geo = V.geo_score(t.runs, t.results).withColumnRenamed("order_id", "order_ID")
-    stages = stage_outcomes(t.runs, t.run_states).withColumnRenamed("order_id", "order_ID")
+    checks = validation_facts(t.runs, t.results, t.run_states).withColumnRenamed("order_id", "order_ID")
 
     # Customer-, day- and fingerprint-keyed sides meet a narrow key projection of the orders;
     # the wide order rows, already partitioned by order id after deduplication, then take all
@@ -263,7 +270,7 @@ def order_mart(t: OrderMartInputs, as_of: str = RUN_DATE) -> DataFrame:
     mart = mart.join(items, "order_ID", "left")
     mart = _join_or_null(mart, _address_side(t.addresses), "order_ID", ADDRESS_COLUMNS)
     mart = mart.join(facts, "order_ID", "left")
-    mart = mart.join(telco, "order_ID", "left").join(geo, "order_ID", "left").join(stages, "order_ID", "left")
+    mart = mart.join(checks, "order_ID", "left")
     due, paid = read_date(F.col("due_date")), read_date(F.col("payment_date"))
     mart = mart.withColumn("rep_date", F.lit(_dt.date.fromisoformat(as_of))).withColumn(
         "DPD", days_past_due(due, paid, F.col("payment_state"), as_of).cast("int")

@@ -47,54 +47,60 @@ def counted_runs(runs: DataFrame) -> DataFrame:
     ).withColumn("order_key", order_number(F.col("order_id")))
 
 
+def is_phone_result() -> Column:
+    return (F.col("validator_slug") == PHONE_VALIDATOR) & F.col("validator_config_id").isin(PHONE_CONFIGS)
+
+
 def phone_results(results: DataFrame) -> DataFrame:
-    return results.where((F.col("validator_slug") == PHONE_VALIDATOR) & F.col("validator_config_id").isin(PHONE_CONFIGS))
+    return results.where(is_phone_result())
 
 
 def telco_score_of(attrs: Column) -> Column:
     return J.double(J.parse(attrs), "$.telco_score")
 
 
+def telco_columns(score: Column) -> list[Column]:
+    return [F.when(score.isNotNull(), "Yes").otherwise("No").alias("telco_consent"), score.alias("telco_score")]
+
+
 def telco_score(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Per live order run and phone result: the operator score and whether one was given."""
     r = counted_runs(runs).select(F.col("id").alias("validator_set_result_id"), "order_key")
     v = phone_results(results).select("validator_set_result_id", telco_score_of(F.col("computed_attrs")).alias("telco_score"))
-    return r.join(v, "validator_set_result_id").select(
-        F.col("order_key").alias("order_id"),
-        F.when(F.col("telco_score").isNotNull(), "Yes").otherwise("No").alias("telco_consent"),
-        "telco_score",
-    )
+    return r.join(v, "validator_set_result_id").select(F.col("order_key").alias("order_id"), *telco_columns(F.col("telco_score")))
 
 
 def _geo_field(doc: Column, field: str, read) -> Column:
     return F.coalesce(read(doc, f"$.geoapply_response.{field}"), read(doc, f"$.geo_apply_response.{field}"))
 
 
-def address_results(results: DataFrame) -> DataFrame:
-    return results.where(
+def geo_columns(doc: Column) -> list[Column]:
+    return [
+        _geo_field(doc, "geo_segmentation", J.string).alias("geo_segment"),
+        _geo_field(doc, "probability_of_default", J.number).alias("geo_PD"),
+        (_geo_field(doc, "rate_of_enforceability", J.number) / F.lit(100)).cast("decimal(38,6)").alias("geo_ER"),
+        _geo_field(doc, "is_government_office_address", J.boolean).alias("is_gov_office"),
+        _geo_field(doc, "income_decile", J.number).alias("income_decile"),
+    ]
+
+
+def is_address_result() -> Column:
+    return (
         F.col("result").isNotNull() & (F.col("result") != ERROR_RESULT)
         & (F.col("validator_slug") == ADDRESS_VALIDATOR)
         & F.col("computed_attrs").isNotNull() & (F.col("computed_attrs") != "{}")
     )
 
 
+def address_results(results: DataFrame) -> DataFrame:
+    return results.where(is_address_result())
+
+
 def geo_score(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Distinct address-risk results per order, each field under either JSON root."""
     r = counted_runs(runs).select(F.col("id").alias("validator_set_result_id"), "order_key")
     v = address_results(results).select("validator_set_result_id", J.parse(F.col("computed_attrs")).alias("_doc"))
-    doc = F.col("_doc")
-    return (
-        r.join(v, "validator_set_result_id")
-        .select(
-            F.col("order_key").alias("order_id"),
-            _geo_field(doc, "geo_segmentation", J.string).alias("geo_segment"),
-            _geo_field(doc, "probability_of_default", J.number).alias("geo_PD"),
-            (_geo_field(doc, "rate_of_enforceability", J.number) / F.lit(100)).cast("decimal(38,6)").alias("geo_ER"),
-            _geo_field(doc, "is_government_office_address", J.boolean).alias("is_gov_office"),
-            _geo_field(doc, "income_decile", J.number).alias("income_decile"),
-        )
-        .distinct()
-    )
+    return r.join(v, "validator_set_result_id").select(F.col("order_key").alias("order_id"), *geo_columns(F.col("_doc"))).distinct()
 
 
 def validation_stages(runs: DataFrame) -> DataFrame:

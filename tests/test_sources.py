@@ -60,3 +60,10 @@ def test_flag_coverage(spark):
 
     df = spark.createDataFrame([("1", "0"), ("1", "1"), ("0", None)], "a string, b string")
     assert tuple(flag_coverage(df, ["a", "b"]).first()) == (2, 1)
+
+
+def test_table_duplicates_tells_null_from_empty_and_keeps_positions_apart(spark):
+    from riskmart.plans.audits import table_duplicates
+
+    rows = [("k", None, "a"), ("k", "", "a"), ("k", "a", None), ("k", "a", None), (None, None, None), (None, None, None), ("m", "x", "y")]
+    assert tuple(table_duplicates("t", spark.createDataFrame(rows, "k string, a string, b string")).first()) == ("t", 7, 5, 1)
