@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Places of a window that count; the two masks leave out different ones.
-MASKS = ("1101100101", "1010011011")
-SPAN = 10
+#: Places of a window that count.  Whichever quarter of 10 to 13 words is changed, one of the masks
+#: fits between the changes.
+MASKS = ("111011", "110111", "1100001011", "110100011")
 #: A passage is a leak if of this many words in a row (or of the whole item, if shorter) ...
 WINDOW = 13
 #: ... this part is equal, place by place.
@@ -28,25 +28,19 @@ def _words(text: str) -> Column:
 
 
 def _seeds(df: DataFrame, *ids: str) -> DataFrame:
-    """A row for each window and mask: the seed and the window's place, from 0."""
-    windows = F.size("words") - (SPAN - 1)
-
-    def hashed(k: int, mask: str) -> Column:
-        return F.transform(F.sequence(F.lit(0), windows - 1), lambda i: F.xxhash64(F.lit(k), *(F.get("words", i + j) for j, on in enumerate(mask) if on == "1")))
-
-    return (
-        df.where(F.size("words") >= SPAN)
-        .select(*ids, windows.alias("_windows"), F.posexplode(F.concat(*(hashed(k, m) for k, m in enumerate(MASKS)))).alias("_at", "seed"))
-        .select(*ids, "seed", (F.col("_at") % F.col("_windows")).alias("at"))
-    )
+    """A row for each window of each mask: the seed and the window's place, from 0."""
+    at, size = F.col("at"), F.size("words")
+    hashed = [F.when(at + len(mask) <= size, F.xxhash64(F.lit(k), *(F.get("words", at + j) for j, on in enumerate(mask) if on == "1"))) for k, mask in enumerate(MASKS)]
+    places = df.select(*ids, "words", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)))).alias("at"))
+    return places.select(*ids, "at", F.explode(F.array(*hashed)).alias("seed")).where("seed is not null")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, n_equal and n_words for every document that holds a passage of an item.
 
     ``n_equal`` is the most equal words found in ``WINDOW`` words in a row, ``n_words`` the
-    item's length.  Items or documents of fewer than ``SPAN`` words, and rows without an id or a
-    text, give no leak.  Rows that share a ``doc_id`` count as one document.
+    item's length.  Items or documents of fewer than six words, and rows without an id or a text,
+    give no leak.  Rows that share a ``doc_id`` count as one document.
     """
     items = benchmark.select("item_id", _words("text").alias("words")).where("item_id is not null").distinct()
     known = _seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct()

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from riskmart.llm.benchmark_leaks import benchmark_leaks
 
@@ -21,6 +22,16 @@ def test_finds_exact_and_changed_passages_only(spark, documents, odd_texts):
     assert got == {(100, 0), (101, 0), (102, 1), (103, 2), (105, 0)}
 
 
+def test_finds_passages_wherever_words_are_changed(spark, documents):
+    items = {n: made(n) for n in (10, 11, 12, 13, 60)}
+    texts = [(60, [w if i % 5 else "other" for i, w in enumerate(items[60])])]
+    for n, changed in ((10, 2), (11, 2), (12, 3), (13, 3)):
+        texts += [(n, ["other" if i in places else w for i, w in enumerate(items[n])]) for places in combinations(range(n), changed)]
+    table = spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id long, text string")
+    found = benchmark_leaks(documents([(k, " ".join(made(5) + x + made(5))) for k, (_, x) in enumerate(texts)]), table)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, n) for k, (n, _) in enumerate(texts)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_leaks(documents([(1, "a " * 30)]), none).count() == 0
