@@ -22,11 +22,16 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without any letter, for which no language can be told."""
+def fill_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops texts without any letter and names the language of those that have no label.
+
+    If no document has a label, there is nothing to learn languages from, and ``lang`` stays null.
+    """
     model = languages.fit_languages(docs)
-    found = languages.identify_languages(docs.withColumn("_row", F.struct(*docs.columns)), model, carry="_row")
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select("_row.*")
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify_languages(lettered.withColumn("_row", F.struct(*docs.columns)), model, carry="_row")
+    told = F.when(F.col("lang_pred") != languages.UNKNOWN, F.col("lang_pred"))
+    return found.select(told.alias("_told"), "_row.*").withColumn("lang", F.coalesce("lang", "_told")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", fill_languages),
     ("repeated lines", drop_repeated_lines),
     ("similar documents", keep_one_of_similar),
     ("benchmark leaks", drop_benchmark_leaks),

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -26,6 +27,15 @@ def test_each_stage_takes_effect(spark, documents, odd_texts, tmp_path):
     assert ids[2] - ids[3] == {15, 200} and ids[3] - ids[4] == {201} and ids[4] == ids[5]
 
 
+def test_missing_languages_are_filled_and_drop_nothing(spark, documents):
+    english, german = "the weather is nice and the children are playing", "das Wetter ist schön und die Kinder spielen draußen"
+    docs = documents([(1, english), (2, german), (3, english[4:]), (4, german[4:]), (5, "12 + 3")])
+    label = F.when(F.col("doc_id") == 1, "en").when(F.col("doc_id") == 2, "de")
+    first = lambda lang: {r.doc_id: r.lang for r in corpus_pipeline.fill_languages(spark, docs.withColumn("lang", lang), "").collect()}
+    assert first(label) == {1: "en", 2: "de", 3: "en", 4: "de"}
+    assert first(F.lit(None).cast("string")) == dict.fromkeys((1, 2, 3, 4))
+
+
 def test_runs_over_a_data_folder(spark, data_root):
     out = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert 100 < out.count() < 200 and out.columns == ["doc_id", "n_tokens", "ids"]
