@@ -19,7 +19,7 @@ def test_finds_exact_and_changed_passages_only(spark, documents, odd_texts):
                         (105, " ".join(made(30) + items[0][10:30] + made(30))), (106, " ".join(made(30) + items[0][:8] + made(30))), (107, " ".join(items[3] + made(40)))]
     rows += [(100, rows[-8][1]), (None, " ".join(items[0]))]
     got = {(r.doc_id, r.item_id) for r in benchmark_leaks(documents(rows), table).collect()}
-    assert got == {(100, 0), (101, 0), (102, 1), (103, 2), (105, 0)}
+    assert got == {(100, 0), (101, 0), (102, 1), (103, 2), (105, 0), (107, 3)}
 
 
 def test_finds_passages_wherever_words_are_changed(spark, documents):
@@ -32,6 +32,16 @@ def test_finds_passages_wherever_words_are_changed(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, n) for k, (n, _) in enumerate(texts)}
 
 
+def test_finds_short_items_word_for_word(spark, documents):
+    items = {n: made(n) for n in range(1, 10)}
+    table = spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id long, text string")
+    other = lambda n: [f"z{i}" for i in range(n)]
+    rows = [(n, " ".join(other(7) + x + other(4) + x)) for n, x in items.items()] + [(10 + n, " ".join(x)) for n, x in items.items()]
+    rows += [(20, " ".join(items[3][:2] + other(5))), (21, " ".join(other(30)))]
+    got = {(r.doc_id, r.item_id, r.n_equal, r.n_words) for r in benchmark_leaks(documents(rows), table).collect()}
+    assert got == {(k + n, n, n, n) for n in items for k in (0, 10)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_leaks(documents([(1, "a " * 30)]), none).count() == 0
