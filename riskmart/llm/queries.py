@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import benchmark_leaks, byte_pairs, fingerprints, languages, repeated_lines, repeated_passages, shards, similar_documents, token_counts, toxicity
+from riskmart.llm import benchmark_leaks, byte_pairs, fingerprints, languages, quality, repeated_lines, repeated_passages, shards, similar_documents, token_counts, toxicity
 from riskmart.sources.tables import read_table
 
 
@@ -82,3 +82,11 @@ def repeated_passages_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 bytes that earlier documents hold."""
     kept = repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from four of five folds of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents")
+    texts, labels = quality.labelled_sample(docs.where(_fold(5) != 0), read_table(spark, data_dir, "labels"))
+    scored = quality.score_quality(docs, quality.fit_quality(texts, labels))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted", "bad_lines")
