@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from riskmart.plans import audits, cards, clusters, models, orders, validation
+from riskmart.plans import audits, cards, clusters, models, monitoring, orders, validation
 from riskmart.streaming import jobs
 
 QUERIES = {
@@ -64,6 +64,10 @@ QUERIES = {
     "points_state_upsert_stream": jobs.points_state_upsert_stream_from,
     "shared_contact_clusters": clusters.shared_contact_clusters_from,
     "fraud_ring_report": clusters.fraud_ring_report_from,
+    "order_velocity": monitoring.order_velocity_from,
+    "score_discrimination": monitoring.score_discrimination_from,
+    "delinquency_roll_rates": monitoring.delinquency_roll_rates_from,
+    "credit_limit_periods": monitoring.credit_limit_periods_from,
     "default_risk_model": models.default_risk_model_from,
     "card_activity_segments": models.card_activity_segments_from,
 }

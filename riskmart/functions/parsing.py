@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS', optional fraction, 'T' allowed as separator, optional trailing zone
 # offset ('Z', '+01:00', '+0100', '+01') that is dropped rather than applied.
-_TS = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,%s})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_TS = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,%s})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 # A plain decimal number: optional sign, digits with an optional point (at least one digit).
-_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-_INTEGER = r"^-?\d+$"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+_INTEGER = r"^-?\d+\z"
 # Wide enough for account numbers and money, exact for up to 10 decimals.
 EXACT = "decimal(38,10)"
 
@@ -51,7 +51,7 @@ def read_number(c, dtype: str = EXACT) -> Column:
 def read_money(c) -> Column:
     """Optional sign, digits, optional '.' and at most two decimals, as decimal(18,2)."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?\d+(\.\d{0,2})?$"), c).try_cast("decimal(18,2)")
+    return F.when(c.rlike(r"^[+-]?\d+(\.\d{0,2})?\z"), c).try_cast("decimal(18,2)")
 
 
 def comma_decimal_text(c) -> Column:

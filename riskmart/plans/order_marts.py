@@ -65,7 +65,7 @@ def order_customer_identity(orders: DataFrame, customers: DataFrame | None) -> D
     c = customers.select(
         F.col("user_ptr_id").alias("customer_id"), "birth_date", F.col("personal_id").alias("cust_RC"), "id_card_no",
         "id_card_expiry_date", "is_blocked", "is_emergency", "is_required_id_card",
-    )
+    ).distinct()
     return o.join(c, "customer_id", "left").select("order_ID", *IDENTITY_COLUMNS)
 
 
@@ -168,7 +168,7 @@ def _customer_side(customers: DataFrame | None) -> DataFrame | None:
     return customers.select(
         F.col("user_ptr_id").alias("cust_ID"), "birth_date", F.col("personal_id").alias("cust_RC"), "id_card_no",
         "id_card_expiry_date", "is_blocked", "is_emergency", "is_required_id_card",
-    )
+    ).distinct()
 
 
 def _address_side(addresses: DataFrame | None) -> DataFrame | None:

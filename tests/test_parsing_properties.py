@@ -73,3 +73,8 @@ def test_dates(spark, values):
 @given(st.lists(stamps, min_size=30, max_size=60))
 def test_timestamps(spark, values):
     assert _run(spark, values, read_timestamp) == [py_timestamp(v) for v in values]
+
+
+def test_a_final_newline_is_not_read(spark):
+    row = spark.createDataFrame([("2024-01-02\n", "2024-01-02 03:04:05\n", "12\n")], "d string, t string, n string")
+    assert row.select(read_date("d"), read_timestamp("t"), read_number("n"), read_integer("n"), read_comma_number("n")).first() == (None,) * 5

@@ -22,11 +22,12 @@ def _bag(df):
 
 def test_customer_identity(spark):
     customers = spark.createDataFrame(
-        [(10, "1980-02-01", "800201/0001", "ID1", "2030-01-01", False, True, True)],
+        [(10, "1980-02-01", "800201/0001", "ID1", "2030-01-01", False, True, True)] * 2,  # loaded twice
         "user_ptr_id bigint, birth_date string, personal_id string, id_card_no string, id_card_expiry_date string, is_blocked boolean, is_emergency boolean, is_required_id_card boolean",
     )
-    got = {r.order_ID: r.asDict() for r in M.order_customer_identity(_orders(spark), customers).collect()}
-    assert sorted(got) == [1, 2, 3]
+    rows = M.order_customer_identity(_orders(spark), customers).collect()
+    got = {r.order_ID: r.asDict() for r in rows}
+    assert sorted(got) == [1, 2, 3] and len(rows) == 3
     assert got[1] == {"order_ID": 1, "birth_date": "1980-02-01", "cust_RC": "800201/0001", "cust_IC": "777", "id_card_no": "ID1",
                       "id_card_expiry_date": "2030-01-01", "is_blocked": False, "is_emergency": True, "is_required_id_card": True}
     assert set(got[2].values()) == {2, None}
