@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from riskmart.plans import audits, cards, clusters, models, monitoring, orders, validation
+from riskmart.plans import audits, cards, clusters, models, monitoring, orders, products, validation
 from riskmart.streaming import jobs
 
 QUERIES = {
@@ -70,4 +70,14 @@ QUERIES = {
     "credit_limit_periods": monitoring.credit_limit_periods_from,
     "default_risk_model": models.default_risk_model_from,
     "card_activity_segments": models.card_activity_segments_from,
+    "order_mart": products.order_mart_from,
+    "validator_mart": products.validator_mart_from,
+    "debit_profile": products.debit_profile_from,
+    "card_portfolio": products.card_portfolio_from,
+    "product_flags": products.product_flags_from,
+    "card_contacts": products.card_contacts_from,
+    "device_fingerprint": products.device_fingerprint_from,
+    "order_state_labels": products.order_state_labels_from,
+    "order_customer_identity": products.order_customer_identity_from,
+    "order_address_split": products.order_address_split_from,
 }

@@ -2,9 +2,8 @@
 
 import tempfile
 
-from _checks.riskmart import products
-from _checks.riskmart import stand_ins as S
 from riskmart import jobs
+from riskmart.plans import products
 
 
 def _bag(df):
@@ -14,10 +13,9 @@ def _bag(df):
 def test_mart_jobs_read_extracts_folder(spark, data_root):
     d = f"{data_root}/sf0.001"
     extracts = tempfile.mkdtemp(prefix="extracts-")
-    computed, data = S.fingerprints(spark, d)
-    tables = {"customers": S.customers(spark, d), "addresses": S.addresses(spark, d), "fingerprints": computed, "fingerprint_data": data,
-              **S.order_codebooks(spark, d), **{k: v for k, v in S.validator_codebooks(spark, d).items() if k != "run_states"},
-              "prechecks": S.prechecks(spark, d)}
+    orders, validators = products.order_mart_inputs(spark, d), products.validator_mart_inputs(spark, d)
+    tables = {n: getattr(orders, n) for n in ("customers", "addresses", "fingerprints", "fingerprint_data", "order_states", "state_reasons", "debt_states", "run_states")}
+    tables |= {n: getattr(validators, n) for n in ("configs", "result_codes", "fail_actions", "prechecks")}
     for name, df in tables.items():
         df.write.parquet(f"{extracts}/{name}.parquet")
     out = tempfile.mkdtemp(prefix="marts-")
