@@ -5,8 +5,9 @@ most.  The universe of shingle hashes is cut into segments, more of them for lar
 two such sets must agree in whole segments.  Each non-empty segment of a set gives a signature.
 Since only so many segments can differ, a set need be looked up by its rarest signatures alone;
 a set that shares too few signatures with any other is done.  Sets with too few filled segments
-also give the signatures of their segments with one shingle left out.  Pairs found that way are
-verified on their whole sets.
+also give the signatures of their segments with one shingle left out.  All sets of a signature are
+verified against one leader; those that remain apart are split by finer segments before they are
+paired, so that a template in many texts doesn't make pairs of them all.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from riskmart.operators.components import connected_components
 ALL = -(1 << 24)
 #: Rank of signatures that fill a good part of some slice of texts.
 VERY_COMMON = 1 << 30
+#: Size classes for each doubling of the size, where sets are compared by single shingles.
+CLASSES = 16
 ENTRIES = (("signature", "<u8"), ("owner", "<i8"), ("spare", "<i4"), ("sets", "<i4"))
 BLOCK = "part int, signature binary, owner binary, spare binary, sets binary"
 
@@ -187,6 +190,46 @@ def candidates(docs: DataFrame) -> DataFrame:
     return deal(deal(docs.select("text").mapInArrow(sign, BLOCK)).mapInArrow(count, BLOCK)).mapInArrow(choose, "signature long, owner long")
 
 
+def fine_signatures(sets: DataFrame, per_cent: int) -> DataFrame:
+    """(own, other, shingle, owner, component): signatures from segments of one shingle each.
+
+    A text template held by many sets fills whole segments in all of them, though the sets differ
+    elsewhere.  With one shingle to a segment, only the shingles that some other component has too
+    can be shared, and a set with fewer of them than a similar set must share is done.  The others
+    are looked up by the rarest.  How many must be shared depends on both sizes, so that is settled
+    for each size class of the ``other`` set.
+    """
+    size_class = lambda n: F.floor(CLASSES * F.log2(n)).cast("int")
+    each = sets.select("owner", "component", F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    shared = each.join(held.where("_low <> _high").select("shingle", "sets"), "shingle")
+    shared = shared.groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("rare"))
+    n = F.col("n")
+    smallest, largest = F.ceil(n * per_cent / 100), F.floor(n * 100 / per_cent)
+    one = sets.select("owner", "component", F.size("shingles").alias("n")).join(shared, "owner")
+    one = one.withColumn("other", F.explode(F.sequence(size_class(smallest), size_class(largest))))
+    least = F.greatest(smallest, F.pow(F.lit(2.0), F.col("other") / CLASSES))
+    # A millionth less, against rounding.
+    common = F.ceil((n + least) * per_cent / (100 + per_cent) - 1e-6).cast("int")
+    one = one.withColumn("take", F.size("rare") - common + 1).where("take > 0")
+    return one.select(size_class(n).alias("own"), "other", F.explode(F.slice("rare", F.lit(1), F.col("take"))).alias("s"), "owner", "component").select("own", "other", "s.shingle", "owner", "component")
+
+
+def pairs_apart(views: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components with a common signature.
+
+    The members of a signature's largest component only meet those of the others, never each other.
+    """
+    key = ["low", "high", "shingle"]
+    views = views.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    sizes = views.groupBy(*key, "component").agg(F.count("*").alias("_sets"))
+    main = sizes.groupBy(*key).agg(F.max_by("component", F.struct("_sets", "component")).alias("main"), F.count("*").alias("_components")).where("_components > 1")
+    several = views.join(main.drop("_components"), key)
+    few = several.where("component <> main").select(F.col("own").alias("other"), F.col("other").alias("own"), "shingle", F.col("owner").alias("_x"), F.col("component").alias("_c"))
+    met = several.join(few, ["own", "other", "shingle"]).where("component <> _c")
+    return met.select(F.least("owner", "_x").alias("a"), F.greatest("owner", "_x").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, per_cent: int = 75) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 
@@ -242,16 +285,16 @@ def similar_documents(docs: DataFrame, per_cent: int = 75) -> DataFrame:
     tested = verified(found.join(lead, "signature").where("a <> owner").select("a", F.col("owner").alias("b")).distinct(), "tested")
     component = labels(tested)
 
-    # Sets with a common signature have met the same leader.  Those still apart are compared with
-    # each other, unless their sizes or parities show that they differ in too much.
+    # Sets with a common signature have met the same leader.  Those still apart go on to finer segments.
     placed = tested.select("a", F.col("b").alias("owner")).join(component.withColumnRenamed("node", "owner"), "owner")
     split = placed.groupBy("a").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high").select("a")
-    apart = stored(placed.join(split, "a").join(sets.select("owner", F.size("shingles").alias("n"), "parities"), "owner"), f"{work}/apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    differ = F.aggregate(F.zip_with("x.parities", "y.parities", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, n: s + n)
-    most = (100 - per_cent) * (F.col("x.n") + F.col("y.n"))
-    near = (F.col("x.a") == F.col("y.a")) & (F.col("x.component") < F.col("y.component")) & ((100 + per_cent) * F.abs(F.col("x.n") - F.col("y.n")) <= most) & ((100 + per_cent) * differ <= most)
-    pairs = x.join(y, near).select(F.least("x.owner", "y.owner").alias("a"), F.greatest("x.owner", "y.owner").alias("b")).distinct()
+    apart = stored(placed.join(split, "a").select("owner", "component").distinct(), f"{work}/apart")
+    views = stored(fine_signatures(apart.join(sets, "owner"), per_cent), f"{work}/fine")
+    parity = lambda side: sets.select(F.col("owner").alias(side), F.col("parities").alias(f"_{side}"), F.size("shingles").alias(f"_n{side}"))
+    both = pairs_apart(views).join(parity("a"), "a").join(parity("b"), "b")
+    differ = F.aggregate(F.zip_with("_a", "_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, n: s + n)
+    most = (100 - per_cent) * (F.col("_na") + F.col("_nb"))
+    pairs = both.where(((100 + per_cent) * F.abs(F.col("_na") - F.col("_nb")) <= most) & ((100 + per_cent) * differ <= most)).select("a", "b")
     more = verified(pairs, "tested_apart")
     if not more.where("linked").isEmpty():
         component = labels(tested.unionByName(more))

@@ -1,5 +1,6 @@
 import random
 
+from riskmart.llm import similar_documents as operator
 from riskmart.llm.shingles import shingle_set
 from riskmart.llm.similar_documents import similar_documents
 
@@ -47,3 +48,26 @@ def test_repeated_ids_missing_ids_and_no_rows(documents):
     got = sorted((tuple(r) for r in similar_documents(documents(rows)).collect()), key=str)
     assert got == sorted([(1, 2, 1), (1, 1, 1), (2, 1, 1), (None, 2, 1), (None, 1, None)], key=str)
     assert similar_documents(documents([])).count() == 0
+
+
+def test_documents_of_one_template_are_not_all_paired(spark, documents, monkeypatch):
+    """Texts made up for the test: most of each is a form that all of them hold."""
+    r = random.Random(5)
+    form = [f"f{i}" for i in range(2000)]
+    rows = []
+    for i in range(150):
+        own = [f"o{r.randint(0, 10**6)}" for _ in range(2000 * r.choice([25, 35, 50, 65]) // 100)]
+        rows.append((i, " ".join(form + own)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join(form + edited(r, own, 0.01))))
+    seen = []
+
+    def counted(views, pairs_apart=operator.pairs_apart):
+        pairs = pairs_apart(views)
+        seen.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(operator, "pairs_apart", counted)
+    got = {x.doc_id: (x.n_shingles, x.component_id) for x in similar_documents(documents(rows)).collect()}
+    assert got == plain(rows)
+    assert seen[0] < 2 * len(rows)
