@@ -3,7 +3,7 @@
 A passage is any string of ``LENGTH`` bytes.  The lowest hash of the shorter strings inside a
 passage names it, so equal passages bear the same name wherever they stand, and a text falls into
 fragments: runs of passages with one name.  Only fragments whose name occurs in several documents
-are compared.  The different fragments of a name are laid into shards; each shard gets its
+are compared, each different one once.  They are laid into shards; each shard gets its
 Burrows-Wheeler transform, and the transforms are merged by refining their interleaving two
 symbols at a time, without sorting all suffixes again.  Once ``LENGTH`` symbols are read, the
 intervals of the merged order that no boundary cuts are the repeated passages.
@@ -27,11 +27,14 @@ INNER = 20
 SHARD = 1 << 13
 #: Symbols that are merged at once, unless one name has more; so many stay in a core's cache.
 MERGED = 1 << 16
+#: Spans that are sent at once.
+SENT = 1 << 20
 #: Ends a string; UTF-8 has no such byte.
 END = 255
 
 NAMES = [("name", SIX_BYTES), ("row", "<i8"), ("doc", "<i8")]
-PIECES = [*NAMES, ("start", "<i4"), ("size", "<i4")]
+#: ``text`` numbers the different fragments of a packet.
+PIECES = [*NAMES, ("start", "<i4"), ("size", "<i4"), ("text", "<i4")]
 SPANS = [("row", "<i8"), ("start", "<i4"), ("end", "<i4")]
 
 
@@ -127,39 +130,71 @@ def least_holders(texts: list[bytes], holder: np.ndarray) -> list[np.ndarray]:
     return [out[e - n:e - LENGTH] for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
 
-def covered(rows: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Spans of the fragments in ``rows`` that lie in passages of a smaller document."""
-    numbers: dict[tuple[int, bytes], int] = {}
-    kind = np.array([numbers.setdefault(k, len(numbers)) for k in zip(rows["name"].tolist(), texts, strict=True)])
-    different = list(numbers)
-    holder = np.full(len(different), np.iinfo(np.int64).max)
-    np.minimum.at(holder, kind, rows["doc"])
-    # Equal fragments count as one text; names with several different ones are merged.
-    least = [np.full(len(t) - LENGTH + 1, h) for (_, t), h in zip(different, holder.tolist(), strict=True)]
-    by_name = np.argsort(np.array([n for n, _ in different], np.uint64), kind="stable")
-    edges = starts(np.array([different[i][0] for i in by_name], np.uint64)).tolist() + [len(by_name)]
+def holder_runs(different: list[tuple[int, bytes]], holder: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of passages with the same smallest holder, in the given (name, fragment) pairs.
+
+    Gives each run's first passage, the passage after its last and its holder, and the number of
+    runs before each fragment.  The fragments of a name are merged with each other.
+    """
+    least: list[np.ndarray] = [np.zeros(0, np.int64)] * len(different)
+    names = np.array([n for n, _ in different], np.uint64)
+    by_name = np.argsort(names, kind="stable")
+    edges = starts(names[by_name]).tolist() + [len(by_name)]
     waiting, held = [], 0
     for a, b in zip(edges, edges[1:], strict=False):
-        if b - a > 1:
-            waiting += by_name[a:b].tolist()
-            held += sum(len(different[i][1]) + 1 for i in by_name[a:b])
-        if waiting and (held >= MERGED or b == len(by_name)):
+        waiting += by_name[a:b].tolist()
+        held += sum(len(different[i][1]) + 1 for i in by_name[a:b])
+        if held >= MERGED or b == len(by_name):
             for i, found in zip(waiting, least_holders([different[i][1] for i in waiting], holder[waiting]), strict=True):
                 least[i] = found
             waiting, held = [], 0
     sizes = np.array([len(x) for x in least])
-    begin, flat = np.cumsum(sizes) - sizes, np.concatenate(least)
-    each = sizes[kind]
-    row = np.repeat(np.arange(len(rows)), each)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
-    hit = flat[begin[kind][row] + offset] < rows["doc"][row]
-    row, at = row[hit], offset[hit] + rows["start"][row[hit]]
-    if not len(row):
-        return np.zeros(0, SPANS)
-    start = starts(row, at - np.arange(len(at)))
-    out = np.zeros(len(start), SPANS)
-    out["row"], out["start"], out["end"] = rows["row"][row[start]], at[start], at[np.r_[start[1:], len(at)] - 1] + LENGTH
-    return out
+    flat, text = np.concatenate(least), np.repeat(np.arange(len(least)), sizes)
+    first = starts(text, flat)
+    begin = (np.cumsum(sizes) - sizes)[text[first]]
+    return first - begin, np.r_[first[1:], len(flat)] - begin, flat[first], np.searchsorted(text[first], np.arange(len(least) + 1))
+
+
+def covered(packets: list[dict[str, bytes]]):
+    """Spans of the fragments in ``packets`` that lie in passages of a smaller document.
+
+    A packet holds the records of a slice of texts and each of its different fragments once.  All
+    packets stay compressed but the one that is read, so a passage that very many documents share
+    costs a few bytes for each of them.
+    """
+    numbers: dict[tuple[int, bytes], int] = {}
+    holder, kinds = np.zeros(0, np.int64), []
+    for packet in packets:
+        rows, joined = _unpacked(packet), zstandard.decompress(packet["bytes"])
+        _, first, own = np.unique(rows["text"], return_index=True, return_inverse=True)
+        ends = np.cumsum(rows["size"][first], dtype=np.int64).tolist()
+        texts = [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        kind = np.array([numbers.setdefault(k, len(numbers)) for k in zip(rows["name"][first].tolist(), texts, strict=True)], np.int32)[own]
+        if len(holder) < len(numbers):
+            holder = np.r_[holder, np.full(2 * len(numbers) - len(holder), np.iinfo(np.int64).max)]
+        np.minimum.at(holder, kind, rows["doc"])
+        kinds.append(zstandard.compress(kind.tobytes(), 1))
+    if not numbers:
+        return
+    start, end, least, runs = holder_runs(list(numbers), holder)
+    for packet, kind in zip(packets, kinds, strict=True):
+        rows, kind = _unpacked(packet), np.frombuffer(zstandard.decompress(kind), np.int32)
+        each = runs[kind + 1] - runs[kind]
+        row = np.repeat(np.arange(len(rows)), each)
+        run = np.arange(len(row)) + np.repeat(runs[kind] - (np.cumsum(each) - each), each)
+        hit = least[run] < rows["doc"][row]
+        row, run = row[hit], run[hit]
+        out = np.zeros(len(row), SPANS)
+        out["row"], out["start"], out["end"] = rows["row"][row], rows["start"][row] + start[run], rows["start"][row] + end[run] + LENGTH - 1
+        yield out
+
+
+def _unpacked(packet: dict[str, bytes]) -> np.ndarray:
+    columns = {k: unpack(zstandard.decompress(packet[k]), t) for k, t in PIECES}
+    rows = np.zeros(len(columns["row"]), dtype(PIECES))
+    for k, column in columns.items():
+        rows[k] = column
+    return rows
 
 
 def _by_row(rows: np.ndarray, parts: int) -> np.ndarray:
@@ -232,17 +267,24 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                 edges = np.searchsorted(part_of[order], np.arange(parts + 1))
                 full = np.flatnonzero(np.diff(edges)).tolist()
                 order = [order[edges[i]:edges[i + 1]] for i in full]
+                once = []
+                for o in order:
+                    different: dict[tuple[int, bytes], int] = {}
+                    rows["text"][o] = [different.setdefault((n, found[j]), len(different)) for n, j in zip(rows["name"][o].tolist(), o.tolist(), strict=True)]
+                    once.append(squeeze(b"".join([t for _, t in different])))
                 columns = [pa.array([squeezed(rows[k][o], t) for o in order], pa.binary()) for k, t in PIECES]
-                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *columns, pa.array([squeeze(b"".join([found[j] for j in o.tolist()])) for o in order], pa.binary())], names=["part", *(k for k, _ in PIECES), "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *columns, pa.array(once, pa.binary())], names=["part", *(k for k, _ in PIECES), "bytes"])
 
     def compare(batches):
-        batches = list(batches)
-        rows = received(batches, PIECES)
-        if len(rows):
-            joined = b"".join(zstandard.decompress(x) for b in batches for x in b.column("bytes").to_pylist())
-            ends = np.cumsum(rows["size"], dtype=np.int64)
-            spans = covered(rows, [joined[e - n:e] for e, n in zip(ends.tolist(), rows["size"].tolist(), strict=True)])
-            yield spans, _by_row(spans, parts)
+        held, size = [], 0
+        for spans in covered([packet for batch in batches for packet in batch.to_pylist()]):
+            held.append(spans)
+            size += len(spans)
+            if size >= SENT:
+                yield (out := np.concatenate(held)), _by_row(out, parts)
+                held, size = [], 0
+        if size:
+            yield (out := np.concatenate(held)), _by_row(out, parts)
 
     def spans_of(batches):
         yield from _per_row(received(batches, SPANS), {"start": "<i4", "end": "<i4"})
