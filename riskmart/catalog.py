@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from riskmart.plans import audits, cards, clusters, models, monitoring, orders, products, validation
+from riskmart.plans import audits, cards, clusters, customers, models, monitoring, orders, products, validation
 from riskmart.streaming import jobs
 
 QUERIES = {
@@ -68,6 +68,8 @@ QUERIES = {
     "score_discrimination": monitoring.score_discrimination_from,
     "delinquency_roll_rates": monitoring.delinquency_roll_rates_from,
     "credit_limit_periods": monitoring.credit_limit_periods_from,
+    "contact_risk_spread": customers.contact_risk_spread_from,
+    "precheck_conversion": customers.precheck_conversion_from,
     "default_risk_model": models.default_risk_model_from,
     "card_activity_segments": models.card_activity_segments_from,
     "order_mart": products.order_mart_from,

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "eshops", "eshop_orders", "order_goods", "credit_bonuses", "shop_histories", "points_changes", "validator_runs",
-    "validator_results", "debit_cards", "card_trn_totals", "account_balances", "credit_cards",
+    "validator_results", "debit_cards", "card_trn_totals", "account_balances", "credit_cards", "shop_extracts",
 ]
 
 
