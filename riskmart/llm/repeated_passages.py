@@ -3,7 +3,7 @@
 A passage is any string of ``LENGTH`` bytes.  The lowest hash of the shorter strings inside a
 passage names it, so equal passages bear the same name wherever they stand, and a text falls into
 fragments: runs of passages with one name.  Only fragments whose name occurs in several documents
-are compared, each different one once.  They are laid into shards; each shard gets its
+are compared, each different one once.  Those of a name are laid into shards; each shard gets its
 Burrows-Wheeler transform, and the transforms are merged by refining their interleaving two
 symbols at a time, without sorting all suffixes again.  Once ``LENGTH`` symbols are read, the
 intervals of the merged order that no boundary cuts are the repeated passages.
@@ -134,17 +134,19 @@ def holder_runs(different: list[tuple[int, bytes]], holder: np.ndarray) -> tuple
     """Runs of passages with the same smallest holder, in the given (name, fragment) pairs.
 
     Gives each run's first passage, the passage after its last and its holder, and the number of
-    runs before each fragment.  The fragments of a name are merged with each other.
+    runs before each fragment.  The fragments of a name are merged with each other; a
+    single one has nothing to merge with.
     """
-    least: list[np.ndarray] = [np.zeros(0, np.int64)] * len(different)
+    least = [np.full(len(t) - LENGTH + 1, h) for (_, t), h in zip(different, holder.tolist(), strict=False)]
     names = np.array([n for n, _ in different], np.uint64)
     by_name = np.argsort(names, kind="stable")
     edges = starts(names[by_name]).tolist() + [len(by_name)]
     waiting, held = [], 0
     for a, b in zip(edges, edges[1:], strict=False):
-        waiting += by_name[a:b].tolist()
-        held += sum(len(different[i][1]) + 1 for i in by_name[a:b])
-        if held >= MERGED or b == len(by_name):
+        if b - a > 1:
+            waiting += by_name[a:b].tolist()
+            held += sum(len(different[i][1]) + 1 for i in by_name[a:b])
+        if waiting and (held >= MERGED or b == len(by_name)):
             for i, found in zip(waiting, least_holders([different[i][1] for i in waiting], holder[waiting]), strict=True):
                 least[i] = found
             waiting, held = [], 0
