@@ -30,7 +30,8 @@ MERGE_AFTER = 20
 KEEP_SECONDS = 24 * 3600
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system's own object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -38,14 +39,14 @@ def _path(spark: SparkSession, path: str):
 
 def committed(spark: SparkSession, target: str) -> dict | None:
     """The last commit (``version``, ``parts``, ``key``, ``latest``), or None before the first."""
-    fs, folder = _path(spark, f"{target}/{COMMITS}")
+    fs, folder = hadoop_path(spark, f"{target}/{COMMITS}")
     if not fs.exists(folder):
         return None
     names = [status.getPath().getName() for status in fs.listStatus(folder)]
     versions = [int(n) for n in names if n.isdigit()]
     if not versions:
         return None
-    stream = fs.open(_path(spark, f"{target}/{COMMITS}/{max(versions)}")[1])
+    stream = fs.open(hadoop_path(spark, f"{target}/{COMMITS}/{max(versions)}")[1])
     try:
         return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
@@ -54,13 +55,13 @@ def committed(spark: SparkSession, target: str) -> dict | None:
 
 def _commit(spark: SparkSession, target: str, commit: dict) -> str:
     final = f"{target}/{COMMITS}/{commit['version']}"
-    fs, unfinished = _path(spark, f"{target}/{COMMITS}/.{uuid.uuid4().hex}")
+    fs, unfinished = hadoop_path(spark, f"{target}/{COMMITS}/.{uuid.uuid4().hex}")
     out = fs.create(unfinished, False)
     try:
         out.write(json.dumps(commit).encode("utf-8"))
     finally:
         out.close()
-    if not fs.rename(unfinished, _path(spark, final)[1]):
+    if not fs.rename(unfinished, hadoop_path(spark, final)[1]):
         raise RuntimeError(f"{final} exists: another stream writes to this table")
     return final
 
@@ -109,7 +110,7 @@ class ReplaceTable:
         now = time.monotonic()
         self.replaced += [(now, path) for path in replaced if path in self.written]
         for since, path in [r for r in self.replaced if now - r[0] > KEEP_SECONDS]:
-            fs, p = _path(spark, path)
+            fs, p = hadoop_path(spark, path)
             fs.delete(p, True)
             self.written.discard(path)
             self.replaced.remove((since, path))

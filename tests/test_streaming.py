@@ -183,3 +183,17 @@ def test_phone_scores_whatever_lands_first(spark, sf_dir):
     results.where("validator_set_result_id % 2 = 1").write.parquet(f"{landing}/results/b2")
     got = _store_scores(spark, landing, run, runs, results)
     assert _bag(got) == _bag(jobs.telco_score_upsert_stream_from(spark, sf_dir))
+
+
+def _table_of_parts(spark, rows, schema, name):
+    """A data folder whose table is a folder of two Parquet files."""
+    data = tempfile.mkdtemp(prefix="data-")
+    spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{data}/{name}.parquet")
+    return data
+
+
+def test_order_intake_of_a_table_in_parts(spark):
+    # Made-up orders; order 1 is there twice.
+    rows = [(1, 10, 5, "2024-01-01 10:15:00"), (1, 10, 5, "2024-01-01 10:15:00"), (2, 11, 5, "2024-01-01 10:45:00"), (3, 12, None, "")]
+    data = _table_of_parts(spark, rows, ORDER_SCHEMA, "eshop_orders")
+    assert {(r.eshop_id, str(r.hour), r.orders) for r in jobs.order_intake_stream_from(spark, data).collect()} == {(5, "2024-01-01 10:00:00", 2), (None, "None", 1)}
