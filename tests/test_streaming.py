@@ -197,3 +197,10 @@ def test_order_intake_of_a_table_in_parts(spark):
     rows = [(1, 10, 5, "2024-01-01 10:15:00"), (1, 10, 5, "2024-01-01 10:15:00"), (2, 11, 5, "2024-01-01 10:45:00"), (3, 12, None, "")]
     data = _table_of_parts(spark, rows, ORDER_SCHEMA, "eshop_orders")
     assert {(r.eshop_id, str(r.hour), r.orders) for r in jobs.order_intake_stream_from(spark, data).collect()} == {(5, "2024-01-01 10:00:00", 2), (None, "None", 1)}
+
+
+def test_points_state_of_a_table_in_parts(spark):
+    # Made-up points changes of two customers.
+    rows = [(i, i % 2, "2024-01-02 00:00:00", str(i), "100", "50", None) for i in range(9)]
+    data = _table_of_parts(spark, rows, POINTS_SCHEMA, "points_changes")
+    assert {(r.customer_id, r.change_id, r.points) for r in jobs.points_state_upsert_stream_from(spark, data).collect()} == {(0, 8, "8"), (1, 7, "7")}
