@@ -204,3 +204,12 @@ def test_points_state_of_a_table_in_parts(spark):
     rows = [(i, i % 2, "2024-01-02 00:00:00", str(i), "100", "50", None) for i in range(9)]
     data = _table_of_parts(spark, rows, POINTS_SCHEMA, "points_changes")
     assert {(r.customer_id, r.change_id, r.points) for r in jobs.points_state_upsert_stream_from(spark, data).collect()} == {(0, 8, "8"), (1, 7, "7")}
+
+
+def test_phone_scores_of_tables_in_parts(spark):
+    # Made-up runs of two orders, each with a phone result.
+    data = _table_of_parts(spark, [(i, f"{i % 2}", 1) for i in range(1, 7)], "id long, order_id string, state long", "validator_runs")
+    results = [(i, "phone-04", "91", f'{{"telco_score": {i}.5}}') for i in range(1, 7)]
+    results = spark.createDataFrame(results, "validator_set_result_id long, validator_slug string, validator_config_id string, computed_attrs string")
+    results.repartition(2).write.parquet(f"{data}/validator_results.parquet")
+    assert _bag(jobs.telco_score_upsert_stream_from(spark, data)) == [(0, 6, "Yes", 6.5), (1, 5, "Yes", 5.5)]
