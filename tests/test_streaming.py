@@ -213,3 +213,10 @@ def test_phone_scores_of_tables_in_parts(spark):
     results = spark.createDataFrame(results, "validator_set_result_id long, validator_slug string, validator_config_id string, computed_attrs string")
     results.repartition(2).write.parquet(f"{data}/validator_results.parquet")
     assert _bag(jobs.telco_score_upsert_stream_from(spark, data)) == [(0, 6, "Yes", 6.5), (1, 5, "Yes", 5.5)]
+
+
+def test_run_counts_of_a_table_in_parts(spark):
+    # Made-up runs on two days.
+    rows = [("approve", 1, f"2024-01-0{1 + i % 2} 10:00:00") for i in range(5)]
+    data = _table_of_parts(spark, rows, "validator_set_slug string, state long, created_at string", "validator_runs")
+    assert [(str(r.day), r.runs) for r in jobs.validator_run_stream_counts_from(spark, data).orderBy("day").collect()] == [("2024-01-01", 3), ("2024-01-02", 2)]
