@@ -19,6 +19,8 @@ from riskmart.sources.tables import read_table
 
 #: Largest error left in a customer's risk.
 SETTLED = 1e-10
+#: Records that may share what is left of a number and still be compared with each other at once.
+FEW = 100
 
 
 # ------------------------------------------------------------------ double registrations
@@ -34,18 +36,18 @@ def duplicate_customers(records: DataFrame) -> DataFrame:
 
     The birth dates and one of the two numbers are at most one typing error apart: a character
     added, lost or replaced.  Missing and empty values match nothing.  Records meet on what is left
-    of the birth date and of a number together, so neither a placeholder date nor a placeholder
-    number makes candidates of all who have it.
+    of a number.  Where more than ``FEW`` do, they meet on what is left of the birth date as well, so
+    neither a placeholder date nor a placeholder number makes candidates of all who have it.
     """
     numbers = ("personal_id", "id_card_no")
     r = records.select("id", "birth_date", *numbers).distinct().where("birth_date <> ''")
-    keys = r.withColumn("born", F.explode(_one_left_out("birth_date")))
-    of_number = lambda c: keys.where(F.col(c) != "").select("id", F.explode(_one_left_out(c)).alias("left"), "born", F.lit(c).alias("number"))
-    keys = of_number(numbers[0]).union(of_number(numbers[1])).select("id", F.xxhash64("number", "born", "left").alias("key")).distinct()
-    # Most keys belong to one record; only the others are joined.
-    several = keys.groupBy("key").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first <> _last").select("key")
-    keys = keys.join(several, "key")
-    pairs = keys.select("key", F.col("id").alias("id_a")).join(keys.select("key", F.col("id").alias("id_b")), "key").where("id_a < id_b").select("id_a", "id_b").distinct()
+    of_number = lambda c: r.where(F.col(c) != "").select("id", "birth_date", F.explode(_one_left_out(c)).alias("left"), F.lit(c).alias("number"))
+    keys = of_number(numbers[0]).union(of_number(numbers[1])).select("id", "birth_date", F.xxhash64("number", "left").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("records")).where("records > 1")
+    born = F.when(F.col("records") > FEW, _one_left_out("birth_date")).otherwise(F.array(F.lit("")))
+    keys = keys.join(sizes, "key").select("id", "birth_date", "key", F.explode(born).alias("born")).select("id", "birth_date", F.xxhash64("key", "born").alias("key"))
+    pairs = keys.alias("a").join(keys.alias("b"), "key").where("a.id < b.id and levenshtein(a.birth_date, b.birth_date, 1) >= 0")
+    pairs = pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
     side = lambda s: r.select(F.col("id").alias(f"id_{s}"), *[F.nullif(c, F.lit("")).alias(f"{c}_{s}") for c in ("birth_date", *numbers)])
     both = pairs.join(side("a"), "id_a").join(side("b"), "id_b")
     edits = lambda c: F.nullif(F.levenshtein(f"{c}_a", f"{c}_b", 1), F.lit(-1))

@@ -38,6 +38,35 @@ def test_typing_errors_against_all_pairs(spark):
     assert len(want) > 60
 
 
+def rows_shuffled(df):
+    """Rows that the plan of ``df`` writes into its shuffles when it runs."""
+    df.collect()
+
+    def walk(node):
+        kind, metrics = node.getClass().getSimpleName(), node.metrics()
+        below = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else [node.children().apply(i) for i in range(node.children().size())]
+        return (metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0) + sum(map(walk, below))
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_few_keys_for_different_numbers(spark):
+    draw = random.Random(9)
+    rows = [(i, f"19{draw.randrange(50, 99)}-0{draw.randrange(1, 9)}-11", f"{draw.randrange(10**10):010}", f"{draw.randrange(10**9):09}") for i in range(500)]
+    rows += [(1000 + i, *values) for i, *values in rows[:5]]
+    found = duplicate_customers(spark.createDataFrame(rows, "id long, birth_date string, personal_id string, id_card_no string"))
+    assert 0 < rows_shuffled(found) < 100 * len(rows)
+
+
+def test_placeholder_number_of_many(spark):
+    draw = random.Random(10)
+    rows = [(i, f"19{draw.randrange(50, 99)}-{draw.randrange(1, 13):02}-{draw.randrange(1, 29):02}", "000000000", draw.choice([None, "77", "78", "991"])) for i in range(300)]
+    want = [(a[0], b[0], 0, edits(a[3], b[3])) for a in rows for b in rows if a[0] < b[0] and edits(a[1], b[1]) is not None]
+    found = duplicate_customers(spark.createDataFrame(rows, "id long, birth_date string, personal_id string, id_card_no string"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert want
+
+
 def test_contact_risk_solves_its_equations(spark):
     draw = random.Random(7)
     rows = [(i, draw.choice([1, None, *range(40)]), draw.choice([None, " A@x ", "a@X", *[f"m{k}" for k in range(30)]]), draw.choice(["12", "600 700 800", *[f"60000000{k}" for k in range(10)]]), draw.random() < 0.4) for i in range(120)]
