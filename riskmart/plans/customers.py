@@ -63,7 +63,8 @@ def contact_risk_spread(orders: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
     An e-mail or phone has the mean risk of its customers; a customer has half its own share of late
     orders and half the mean risk of its e-mails and phones.  Contacts of one customer alone are
     solved at once; the others take Chebyshev steps, each a fixed mix of the last step and what the
-    equations still miss, until that is below ``SETTLED``.  A dozen steps do for any table.
+    equations still miss, until that is below ``SETTLED``.  A dozen steps do for any table.  Their
+    joins are never broadcast, since each step would send its tables through the driver again.
     """
     spark = orders.sparkSession
     work = f"{checkpoint_root(spark)}/contact_risk/{uuid.uuid4().hex}"
@@ -75,10 +76,10 @@ def contact_risk_spread(orders: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
     dpd = distinct_orders(orders).where("customer_id is not null").select("customer_id", dpd_column(as_of).alias("dpd"))
     own = dpd.groupBy("customer_id").agg(F.coalesce(F.try_divide(F.count_if(F.col("dpd") >= 30), F.count("dpd")), F.lit(0.0)).alias("own_risk"))
     has = stored(contact_keys(orders).distinct(), "contacts")
-    links = stored(has.join(has.groupBy("key").agg(F.count("*").alias("customers")).where("customers > 1").select("key"), "key"), "links")
+    links = stored(has.join(has.groupBy("key").agg(F.count("*").alias("customers")).where("customers > 1").select("key").hint("merge"), "key"), "links")
     counts = has.groupBy("customer_id").agg(F.count("*").alias("contacts"))
     shared = links.groupBy("customer_id").agg(F.count("*").alias("shared"))
-    customers = stored(own.join(counts, "customer_id", "left").join(shared, "customer_id", "left").fillna(0, ["contacts", "shared"]), "customers")
+    customers = stored(own.join(counts.hint("merge"), "customer_id", "left").join(shared.hint("merge"), "customer_id", "left").fillna(0, ["contacts", "shared"]), "customers")
 
     # risk = fixed + weight * (sum of the shared contacts' risks), private contacts being solved.
     weight = 1 / (F.col("contacts") + F.col("shared"))
@@ -87,18 +88,18 @@ def contact_risk_spread(orders: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
     centre, radius, ratio, n = 0.75, 0.25, 0.0, 0
     state = start
     while True:
-        means = links.join(state.select("customer_id", "risk"), "customer_id").groupBy("key").agg(F.avg("risk").alias("mean"))
-        sums = links.join(means, "key").groupBy("customer_id").agg(F.sum("mean").alias("sum"))
+        means = links.join(state.select("customer_id", "risk").hint("merge"), "customer_id").groupBy("key").agg(F.avg("risk").alias("mean"))
+        sums = links.join(means.hint("merge"), "key").groupBy("customer_id").agg(F.sum("mean").alias("sum"))
         missed = F.col("fixed") + F.col("weight") * F.col("sum") - F.col("risk")
         following = radius / centre if n == 0 else 1 / (2 * centre / radius - ratio)
         step = missed / centre if n == 0 else following * ratio * F.col("step") + 2 * following / radius * missed
         state = stored(
-            state.join(sums, "customer_id").select("customer_id", "fixed", "weight", missed.alias("missed"), step.alias("step"), (F.col("risk") + step).alias("risk")), f"step_{n}"
+            state.join(sums.hint("merge"), "customer_id").select("customer_id", "fixed", "weight", missed.alias("missed"), step.alias("step"), (F.col("risk") + step).alias("risk")), f"step_{n}"
         )
         ratio, n = following, n + 1
         if (state.agg(F.max(F.abs("missed"))).first()[0] or 0.0) < SETTLED:
             break
-    return customers.join(state.select("customer_id", "risk"), "customer_id", "left").select("customer_id", "own_risk", F.coalesce("risk", "own_risk").alias("risk"), "contacts")
+    return customers.join(state.select("customer_id", "risk").hint("merge"), "customer_id", "left").select("customer_id", "own_risk", F.coalesce("risk", "own_risk").alias("risk"), "contacts")
 
 
 # ------------------------------------------------------------------ prechecks

@@ -87,6 +87,17 @@ def test_contact_risk_solves_its_equations(spark):
     assert contact_risk_spread(orders.limit(0)).count() == 0
 
 
+def test_contact_risk_broadcasts_no_table(spark):
+    # Made-up orders: neighbours share an e-mail.
+    rows = [(i, i // 2, f"m{i // 3}", None, "2025-01-01", "2025-03-01" if i % 5 else "2025-01-01", "2") for i in range(60)]
+    orders = spark.createDataFrame(rows, "id long, customer_id long, email string, phone string, due_date string, payment_date string, payment_state string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert contact_risk_spread(orders).count() == 30
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_prechecks_of_a_busy_customer(spark):
     draw = random.Random(8)
     start, month = datetime(2025, 1, 1), timedelta(hours=720)
