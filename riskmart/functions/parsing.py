@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS', optional fraction, 'T' allowed as separator, optional trailing zone
-# offset ('Z', '+01:00', '+0100', '+01') that is dropped rather than applied.
-_TS = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,%s})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
-_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+# offset ('Z', '+01:00', '+0100', '+01') that is dropped rather than applied.  No calendar has a year 0000.
+_TS = r"^(?!0000)(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,%s})?)(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
+_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 # A plain decimal number: optional sign, digits with an optional point (at least one digit).
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 _INTEGER = r"^-?\d+\z"

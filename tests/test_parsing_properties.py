@@ -78,3 +78,8 @@ def test_timestamps(spark, values):
 def test_a_final_newline_is_not_read(spark):
     row = spark.createDataFrame([("2024-01-02\n", "2024-01-02 03:04:05\n", "12\n")], "d string, t string, n string")
     assert row.select(read_date("d"), read_timestamp("t"), read_number("n"), read_integer("n"), read_comma_number("n")).first() == (None,) * 5
+
+
+def test_year_zero_is_no_date(spark):
+    row = spark.createDataFrame([("0000-01-01", "0000-01-01T00:00:00")], "d string, t string")
+    assert row.select(read_date("d"), read_timestamp("t")).first() == (None, None)
