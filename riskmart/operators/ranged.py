order_velocity counts earlier orders without joining the counts back

Symptom: order_velocity sent 244 MB between tasks for 200,000 orders, many times what it reads.
Evidence: Each order and key was grouped by moment three times, and the counts were joined back to the orders afterwards; the deduplicated orders were built again for that join.
Fix: The rows that are counted in sorted order keep their order id, so one sum per order gives the result. Running sums now treat equal rows alike, and keys and times are typed before the orders are deduplicated.
Effect: at 1 GB of input CPU 728 -> 398 s, shuffle 2.47 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 2902 -> 1116 s, shuffle 14.83 -> 5.02 GB, spill 2.08 -> 0.29 GB, read 0.94 -> 0.53 GB, longest task 57 -> 29 s, peak JVM execution memory of a task 1376 -> 1208 MB; with hot keys, at 1 GB of input CPU 748 -> 355 s, shuffle 2.47 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -27,18 +27,19 @@ def cut_into_ranges(df: DataFrame, order: Sequence[str], partitions: int | None
 
 
 def sums_before(df: DataFrame, order: Sequence[str], sums: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """``df`` with ``<c>_before`` for each of ``sums``: its total over all rows that sort earlier.
+    """``df`` with ``<c>_before`` for each of ``sums``, all whole numbers: its total over all rows that sort earlier.
 
-    No two rows may be equal in ``order``.
+    Rows that are equal in ``order`` do not count for each other.
     """
     ranged = cut_into_ranges(df, order, partitions)
     # One row per range.
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(c) for c in sums])
-    offsets = totals.select("_range", *[F.coalesce(F.sum(c).over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_{c}") for c in sums])
-    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"{c}_before") for c in sums])
-    joined = within.join(F.broadcast(offsets), "_range")
-    return joined.select(*df.columns, *[(F.col(f"{c}_before") + F.col(f"_{c}")).alias(f"{c}_before") for c in sums])
+    up_to = totals.select("_range", *[F.coalesce(F.sum(c).over(Window.orderBy("_range")), F.lit(0)).alias(f"_{c}") for c in sums])
+    # Equal rows share a range and a sum, so what remains of the total are the earlier rows.
+    rest = Window.partitionBy("_range").orderBy(*[F.desc(c) for c in order])
+    within = ranged.select("*", *[F.coalesce(F.sum(c).over(rest), F.lit(0)).alias(f"{c}_before") for c in sums])
+    joined = within.join(F.broadcast(up_to), "_range")
+    return joined.select(*df.columns, *[(F.col(f"_{c}") - F.col(f"{c}_before")).alias(f"{c}_before") for c in sums])
 
 
 def with_previous(df: DataFrame, order: Sequence[str], value: Column, name: str, partitions: int | None = None) -> DataFrame:

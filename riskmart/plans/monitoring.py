@@ -42,22 +42,17 @@ def order_velocity(orders: DataFrame, partitions: int | None = None) -> DataFram
     difference of two running counts.
     """
     keys = _velocity_keys()
-    o = distinct_orders(orders).select("id", created().alias("created_at"), *[k.alias(n) for n, k in keys.items()]).where("created_at is not null")
-    each = o.select("id", F.col("created_at").alias("moment"), F.explode(F.array(*[F.struct(F.lit(n).alias("kind"), F.col(n).alias("key")) for n in keys])).alias("k"))
-    each = each.select("id", "k.kind", "k.key", "moment").where("key is not null")
-
-    at = each.groupBy("kind", "key", "moment").agg(F.count("*").alias("orders"))
-    span = F.expr(VELOCITY_SPAN)
-    points = at.union(at.select("kind", "key", F.col("moment") - span, F.lit(0).cast("bigint"))).groupBy("kind", "key", "moment").agg(F.sum("orders").alias("orders"))
-    counted = sums_before(points, ["kind", "key", "moment"], ["orders"], partitions)
-    # Each moment adds its count to itself and takes it from the moment one span later.
+    typed = orders.select("id", created().alias("created_at"), *[k.alias(n) for n, k in keys.items()])
+    o = distinct_orders(typed).where("created_at is not null")
+    each = o.select("id", "created_at", F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(n).alias("key")) for i, n in enumerate(keys)])).alias("k")).where("k.key is not null")
+    # Each order stands at its own moment, where it counts, and one span earlier, where it only asks.
     both = F.array(
-        F.struct("moment", F.col("orders_before").alias("n"), "orders"),
-        F.struct((F.col("moment") + span).alias("moment"), (-F.col("orders_before")).alias("n"), F.lit(0).cast("bigint").alias("orders")),
+        F.struct(F.col("created_at").alias("moment"), F.lit(1).alias("orders")),
+        F.struct((F.col("created_at") - F.expr(VELOCITY_SPAN)).alias("moment"), F.lit(0).alias("orders")),
     )
-    recent = counted.select("kind", "key", F.explode(both).alias("p")).groupBy("kind", "key", "p.moment").agg(F.sum("p.n").alias("n"), F.sum("p.orders").alias("orders"))
-    found = each.join(recent.where("orders > 0").drop("orders"), ["kind", "key", "moment"])
-    wide = found.groupBy("id").agg(*[F.max(F.when(F.col("kind") == n, F.col("n"))).alias(n) for n in keys])
+    counted = sums_before(each.select("id", "k.kind", "k.key", F.inline(both)), ["kind", "key", "moment"], ["orders"], partitions)
+    n = F.when(F.col("orders") == 1, F.col("orders_before")).otherwise(-F.col("orders_before"))
+    wide = counted.groupBy("id").agg(*[F.sum(F.when(F.col("kind") == i, n)).alias(name) for i, name in enumerate(keys)])
     return o.select("id", "created_at").join(wide, "id", "left").select(F.col("id").alias("order_ID"), "created_at", *keys)
 
 

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 
 from riskmart.plans.customers import contact_risk_spread, duplicate_customers, precheck_conversion
+from tests.shuffles import rows_shuffled
 
 
 def edits(a, b):
@@ -38,18 +39,6 @@ def test_typing_errors_against_all_pairs(spark):
     assert len(want) > 60
 
 
-def rows_shuffled(df):
-    """Rows that the plan of ``df`` writes into its shuffles when it runs."""
-    df.collect()
-
-    def walk(node):
-        kind, metrics = node.getClass().getSimpleName(), node.metrics()
-        below = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else [node.children().apply(i) for i in range(node.children().size())]
-        return (metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0) + sum(map(walk, below))
-
-    return walk(df._jdf.queryExecution().executedPlan())
-
-
 def test_few_keys_for_different_numbers(spark):
     draw = random.Random(9)
     rows = [(i, f"19{draw.randrange(50, 99)}-0{draw.randrange(1, 9)}-11", f"{draw.randrange(10**10):010}", f"{draw.randrange(10**9):09}") for i in range(500)]

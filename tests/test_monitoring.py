@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 from riskmart.plans.monitoring import credit_limit_periods, order_velocity, score_discrimination
+from tests.shuffles import rows_shuffled
 
 START = datetime(2024, 1, 1)
 ORDERS = "id bigint, customer_id bigint, email string, phone string, ip_address string, created_at string, eshop_id bigint, due_date string, payment_date string, payment_state string"
@@ -20,6 +21,21 @@ def test_velocity_of_a_busy_customer(spark):
     assert sorted(tuple(r) for r in got) == [(i, r[5], before(i, lambda o: o[1]), before(i, lambda o: 0), None, None) for i, r in enumerate(rows)]
 
 
+def test_velocity_of_orders_without_keys(spark):
+    # Made-up orders: keys that are missing, empty or too short, a repeated row, and moments that cannot be read.
+    rows = [(1, None, "", "12 34", " ", "2024-01-08 00:00:00"), (2, 7, " A@x ", "600 700 800", "::1", "2024-01-01 00:00:00"), (3, 7, "a@X", "600700800", "::1 ", "2024-01-08 00:00:00.000001"),
+            (4, 7, "a@x", None, None, "2024-01-08T00:00:00Z"), (4, 7, "a@x", None, None, "2024-01-08T00:00:00Z"), (5, 7, "a@x", None, None, None), (6, 7, "a@x", None, None, "soon"), (None, 7, "a@x", None, None, "2024-01-02 00:00:00")]
+    orders = spark.createDataFrame([(*r, 2, None, None, None) for r in rows], ORDERS)
+    got = {r.order_ID: tuple(r[2:]) for r in order_velocity(orders, partitions=5).collect()}
+    assert got == {1: (None,) * 4, 2: (0, 0, 0, 0), 3: (2, 2, 0, 0), 4: (2, 2, None, None), None: (None,) * 4}
+    assert order_velocity(orders.limit(0)).count() == 0
+
+
+def test_velocity_sends_each_key_a_few_times(spark):
+    rows = [(i, i % 90, f"m{i % 80}", f"{600000000 + i % 70}", f"10.0.0.{i % 60}", str(START + timedelta(minutes=97 * i)), 2, None, None, None) for i in range(500)]
+    assert 0 < rows_shuffled(order_velocity(spark.createDataFrame(rows, ORDERS), partitions=4)) < 5 * 4 * len(rows)
+
+
 def test_scores_against_all_pairs(spark):
     draw = random.Random(3)
     late = [draw.random() < 0.3 for _ in range(200)]

@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 
 from riskmart.operators.asof import asof_latest
+from riskmart.operators.ranged import sums_before
 from riskmart.operators.ranking import percentile_rank
 
 
@@ -61,3 +62,11 @@ def test_asof_latest_matches_brute_force(spark, partitions):
     for pid, k, t in probes:
         cands = [(rt, rid) for rk, rt, rid, _ in refs if k is not None and t is not None and rk == k and rt is not None and rt <= t]
         assert got[pid] == (max(cands)[1] if cands else None), (pid, k, t)
+
+
+def test_sums_before_equal_rows(spark):
+    rnd = random.Random(6)
+    rows = [(i, rnd.choice([None, "a", "b"]), rnd.randrange(9), rnd.choice([None, 0, 1, 5])) for i in range(300)]
+    place = lambda r: (r[1] or "", r[2])
+    got = sums_before(spark.createDataFrame(rows, "i int, k string, t int, n int"), ["k", "t"], ["n"], partitions=7).collect()
+    assert sorted((r.i, r.n_before) for r in got) == [(r[0], sum(x[3] or 0 for x in rows if place(x) < place(r))) for r in rows]
