duplicate_customers sends the keys of each record once

Symptom: duplicate_customers sent 87 MB between tasks for 118,000 customers, many times what it reads.
Evidence: The distinct records were built again for every step that reads them, with 41 shuffles in all, and the keys made from the numbers were sent twice: once to count them and once with the birth dates to be joined to the counts.
Fix: The distinct records are checkpointed once. A window counts the records of a key where its rows already are, and birth dates join only the records that share a key.
Effect: at 1 GB of input CPU 411 -> 317 s, shuffle 1.00 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 277 -> 262 MB; at 6 GB of input CPU 1194 -> 913 s, shuffle 6.70 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.28 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 412 -> 224 s, shuffle 1.00 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 277 -> 262 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart import RUN_DATE
@@ -39,13 +39,16 @@ def duplicate_customers(records: DataFrame) -> DataFrame:
     of a number.  Where more than ``FEW`` do, they meet on what is left of the birth date as well, so
     neither a placeholder date nor a placeholder number makes candidates of all who have it.
     """
+    checkpoint_root(records.sparkSession)
     numbers = ("personal_id", "id_card_no")
-    r = records.select("id", "birth_date", *numbers).distinct().where("birth_date <> ''")
-    of_number = lambda c: r.where(F.col(c) != "").select("id", "birth_date", F.explode(_one_left_out(c)).alias("left"), F.lit(c).alias("number"))
-    keys = of_number(numbers[0]).union(of_number(numbers[1])).select("id", "birth_date", F.xxhash64("number", "left").alias("key"))
-    sizes = keys.groupBy("key").agg(F.count("*").alias("records")).where("records > 1")
+    # Five steps read the records; checkpointed, they are only made distinct once.
+    r = records.select("id", "birth_date", *numbers).distinct().where("birth_date <> ''").checkpoint()
+    of_number = lambda c: r.where(F.col(c) != "").select("id", F.explode(_one_left_out(c)).alias("left"), F.lit(c).alias("number"))
+    keys = of_number(numbers[0]).union(of_number(numbers[1])).select("id", F.xxhash64("number", "left").alias("key"))
+    # Few keys are shared, so the dates join after the others are gone.
+    shared = keys.withColumn("records", F.count("*").over(Window.partitionBy("key"))).where("records > 1")
     born = F.when(F.col("records") > FEW, _one_left_out("birth_date")).otherwise(F.array(F.lit("")))
-    keys = keys.join(sizes, "key").select("id", "birth_date", "key", F.explode(born).alias("born")).select("id", "birth_date", F.xxhash64("key", "born").alias("key"))
+    keys = shared.join(r.select("id", "birth_date"), "id").select("id", "birth_date", "key", F.explode(born).alias("born")).select("id", "birth_date", F.xxhash64("key", "born").alias("key"))
     pairs = keys.alias("a").join(keys.alias("b"), "key").where("a.id < b.id and levenshtein(a.birth_date, b.birth_date, 1) >= 0")
     pairs = pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
     side = lambda s: r.select(F.col("id").alias(f"id_{s}"), *[F.nullif(c, F.lit("")).alias(f"{c}_{s}") for c in ("birth_date", *numbers)])

@@ -43,8 +43,24 @@ def test_few_keys_for_different_numbers(spark):
     draw = random.Random(9)
     rows = [(i, f"19{draw.randrange(50, 99)}-0{draw.randrange(1, 9)}-11", f"{draw.randrange(10**10):010}", f"{draw.randrange(10**9):09}") for i in range(500)]
     rows += [(1000 + i, *values) for i, *values in rows[:5]]
-    found = duplicate_customers(spark.createDataFrame(rows, "id long, birth_date string, personal_id string, id_card_no string"))
+    records = spark.createDataFrame(rows, "id long, birth_date string, personal_id string, id_card_no string")
+    found = duplicate_customers(records)
     assert 0 < rows_shuffled(found) < 100 * len(rows)
+    # As with large tables: a record has 11 keys of one number and 10 of the other, and sends them once.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows_shuffled(duplicate_customers(records)) < 30 * len(rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_records_that_share_an_id(spark):
+    # Made-up records: two values under one id, an id that is missing, and birth dates that are missing or empty.
+    rows = [(1, "1990-01-01", "0123456789", None), (1, "1950-05-05", "9876543210", "55"), (2, "1990-01-01", "012345678", "77"), (2, "1950-05-06", "9876543210", "5"),
+            (None, "1990-01-01", "0123456789", "77"), (3, None, "0123456789", "77"), (4, "", "0123456789", "77")]
+    records = spark.createDataFrame(rows, "id long, birth_date string, personal_id string, id_card_no string")
+    assert sorted(map(tuple, duplicate_customers(records).collect()), key=str) == [(1, 2, 0, 1), (1, 2, 1, None)]
+    assert duplicate_customers(records.limit(0)).count() == 0
 
 
 def test_placeholder_number_of_many(spark):
