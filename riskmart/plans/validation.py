@@ -208,19 +208,20 @@ def order_join_key(run: Column, value: Column, spread: Column) -> Column:
 def validator_audit(runs: DataFrame, results: DataFrame, orders: DataFrame, shops: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
     """Every run paired with each of its results (a run without results gives one row),
     classified as order or precheck run, with the shop of an order run's order."""
-    r = resolve_runs(runs)
-    r = r.withColumn("_key", order_join_key(F.coalesce(F.col("run"), F.lit("")), order_value(F.col("order_id")), F.col("id")))
+    is_order = F.coalesce(F.col("run"), F.lit("")) == "order"
+    r = resolve_runs(runs).withColumn("customer_id", F.when(is_order, read_number(F.trim(F.col("customer_id")), "decimal(38,0)")))
+    s = shops.select(F.col("id").alias("_eshop_id"), F.col("name").alias("eshop_name"))
     o = orders_by_value(orders).select(
         F.struct(F.lit(True).alias("o"), F.col("_order_value").alias("v")).alias("_key"), F.col("eshop_id").alias("_eshop_id")
     )
-    s = shops.select(F.col("id").alias("_eshop_id"), F.col("name").alias("eshop_name"))
-    classified = (
-        r.join(o, "_key", "left")
-        .join(s, "_eshop_id", "left")
+    # Only order runs are sent to the orders; all the others go straight to their results.
+    ordered = (
+        r.where(is_order).withColumn("_key", order_join_key(F.col("run"), order_value(F.col("order_id")), F.col("id")))
+        .join(o.join(s, "_eshop_id", "left"), "_key", "left")
         .where(F.col("_eshop_id").isNull() | (F.col("_eshop_id") != INTERNAL_SHOP))
-        .withColumn("customer_id", F.when(F.col("run") == "order", read_number(F.trim(F.col("customer_id")), "decimal(38,0)")))
-        .withColumn("eshop_name", F.when(F.col("run") == "order", F.col("eshop_name")))
+        .drop("_key")
     )
+    classified = ordered.unionByName(r.where(~is_order), allowMissingColumns=True)
     v = results.select(
         "validator_set_result_id", F.col("validator_slug").alias("validator"), "validator_config_id",
         F.col("result").alias("val_result_code"), "fail_action", "computed_attrs", "message",
